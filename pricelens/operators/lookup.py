@@ -1,0 +1,25 @@
+"""Helpers for small configuration tables joined to large data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+# Configuration tables (policy, aliases, rules, brand words, holidays) stay far
+# below this many rows; above it they are joined without a broadcast hint and
+# Spark chooses the strategy from measured sizes.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking that the table is small."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def collect_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list[Row]:
+    """Rows of a configuration table, refusing tables that are not small."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"configuration table has more than {max_rows} rows")
+    return rows
