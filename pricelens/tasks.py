@@ -21,7 +21,12 @@ from pricelens.operators.calendar import calendar_table, clock_table
 from pricelens.operators.dedup import latest_per_key
 from pricelens.operators.policy import attach_policy, marketplace_names, resolved_feeds
 from pricelens.operators.taxonomy import Taxonomy
+from pricelens.plans import metrics as mx
+from pricelens.plans import quality as qa
+from pricelens.plans import reports as rp
 from pricelens.plans import silver as sv
+from pricelens.plans.warehouse import Star, build_star, write_star
+from pricelens.session import new_output_path, shared_folder
 from pricelens.sources.holidays import holiday_calendar as build_holiday_calendar
 from pricelens.sources.tables import RAW_FIELDS, Inputs, read_table
 
@@ -238,3 +243,252 @@ def listing_batch_load(spark: SparkSession, folder: str) -> DataFrame:
 def staged_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows fit for the star schema, without exact repeats."""
     return sv.staged_listings(listing_batch_load(spark, folder))
+
+
+def _silver_and_star(spark: SparkSession, folder: str) -> tuple[DataFrame, Star]:
+    """Silver and the star built from it, with lineage cut by reliable checkpoints.
+
+    Silver feeds the staged table and several checks, and the staged table
+    feeds all four dimensions and the fact, so both are checkpointed to the
+    shared folder once instead of being recomputed by every consumer.
+    """
+    shared_folder(spark)
+    inputs = _inputs(spark, folder)
+    silver = sv.listing_batch_load(inputs).checkpoint()
+    staged = sv.staged_listings(silver).checkpoint()
+    return silver, build_star(staged, build_holiday_calendar(inputs.holiday_responses))
+
+
+def _star(spark: SparkSession, folder: str) -> Star:
+    return _silver_and_star(spark, folder)[1]
+
+
+# ---------------------------------------------------------------- star schema
+
+def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: latest attributes per product URL."""
+    return _star(spark, folder).dim_product
+
+
+def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller dimension: every seller with its marketplace flag."""
+    return _star(spark, folder).dim_seller
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension: one row per observed day."""
+    return _star(spark, folder).dim_date
+
+
+def dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Time dimension: one row per observed second of the day."""
+    return _star(spark, folder).dim_time
+
+
+def fact_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Price fact: one row per product, day and second."""
+    return _star(spark, folder).fact_product
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the staged table, four dimensions and the fact; reports their row counts."""
+    inputs = _inputs(spark, folder)
+    staged = sv.staged_listings(sv.listing_batch_load(inputs))
+    target = new_output_path(spark, "warehouse")
+    paths = write_star(staged, build_holiday_calendar(inputs.holiday_responses), target)
+    counts = [spark.read.parquet(path).select(F.lit(name).alias("table_name"))
+              for name, path in paths.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_written"))
+
+
+# ---------------------------------------------------------------- metrics
+
+def metric_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The six headline metrics over the whole fact."""
+    return mx.metrics(_star(spark, folder))
+
+
+def metrics_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per seller and marketplace flag."""
+    return mx.metrics(_star(spark, folder), ["product_seller", "product_is_marketplace_seller"])
+
+
+def metrics_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per category and subcategory."""
+    return mx.metrics(_star(spark, folder), ["product_category", "product_subcategory"])
+
+
+def metrics_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per brand."""
+    return mx.metrics(_star(spark, folder), ["product_brand"])
+
+
+def metrics_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily metrics along the day spine, days without facts included."""
+    return mx.metrics_by_day(_star(spark, folder))
+
+
+def metrics_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly metrics."""
+    out = mx.metrics(_star(spark, folder), grain="month")
+    return out.withColumnRenamed("period_start", "month_start").select("month_start", *mx.MEASURES)
+
+
+def metrics_by_time_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics per part of day and AM/PM."""
+    return mx.metrics(_star(spark, folder), ["part_of_day", "meridiem"])
+
+
+def metrics_by_calendar_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics on weekends, holidays and per season."""
+    return mx.metrics(_star(spark, folder), ["is_weekend", "is_holyday", "season"])
+
+
+def metrics_by_product_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics by availability, discount flag and known image, RAM and storage."""
+    return mx.metrics(_star(spark, folder), ["product_availability", "product_has_discount",
+                                             "product_has_image_url", "product_has_ram",
+                                             "product_has_storage"])
+
+
+def metrics_query(spark: SparkSession, folder: str) -> DataFrame:
+    """An example metric request: weekday prices of in-stock products by category and month."""
+    return mx.metrics(_star(spark, folder), ["product_category"], grain="month",
+                      filters={"is_weekend": [False], "product_availability": [1]},
+                      measures=["avg_product_price", "sum_of_discounts", "fact_rows"])
+
+
+def distinct_products_by_seller_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct products per seller and month, with fixed memory per group."""
+    return rp.distinct_products_by_seller(_star(spark, folder))
+
+
+def latest_price_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's latest observed price, discount and availability."""
+    return rp.latest_price_board(_star(spark, folder))
+
+
+# ---------------------------------------------------------------- checks
+
+def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    silver, star = _silver_and_star(spark, folder)
+    return qa.checked_tables(silver, star)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of every column that must be filled."""
+    return qa.not_null_counts(_tables(spark, folder))
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated values of identifying columns."""
+    return qa.unique_key_counts(_tables(spark, folder))
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar and clock labels outside their allowed lists."""
+    return qa.accepted_value_counts(_tables(spark, folder))
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside the allowed inclusive ranges."""
+    return qa.range_counts(_tables(spark, folder))
+
+
+def check_boolean_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Flags whose text is not an accepted boolean spelling."""
+    return qa.boolean_value_counts(_tables(spark, folder))
+
+
+def check_nonempty_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing or blank names, URLs, sellers and product keys."""
+    return qa.non_empty_counts(_tables(spark, folder))
+
+
+def check_nonnegative_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative prices, discounts, weights and counts."""
+    return qa.non_negative_counts(_tables(spark, folder))
+
+
+def check_url_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Product URLs without an http or https scheme."""
+    return qa.url_format_counts(_tables(spark, folder))
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys without a dimension row, and NULL keys."""
+    return qa.relationship_counts(_star(spark, folder))
+
+
+def check_clock_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-dimension rows whose AM/PM or part-of-day flags contradict each other."""
+    return qa.clock_consistency(_star(spark, folder).dim_time)
+
+
+def check_calendar_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Date-dimension rows whose season, quarter or weekend disagree with the date."""
+    return qa.calendar_consistency(_star(spark, folder).dim_date)
+
+
+def check_image_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose has-image flag disagrees with the image URL."""
+    return qa.image_flag_mismatches(_star(spark, folder).dim_product)
+
+
+def check_discount_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose discount flag, amount and percentage disagree."""
+    return qa.discount_consistency(_star(spark, folder).fact_product)
+
+
+def check_fact_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Product, day and second combinations that repeat in the fact."""
+    return qa.fact_grain_repeats(_star(spark, folder).fact_product)
+
+
+def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the newest listing date is recent enough."""
+    return qa.freshness(listing_batch_load(spark, folder))
+
+
+def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct source grains of silver against the fact's row count."""
+    silver, star = _silver_and_star(spark, folder)
+    return qa.fact_reconciliation(silver, star.fact_product)
+
+
+def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column test and data assertion with its failure count and status."""
+    silver, star = _silver_and_star(spark, folder)
+    return qa.quality_suite(silver, star)
+
+
+# ---------------------------------------------------------------- operational reports
+
+def seller_price_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, mean current price and total discount per seller, straight from raw listings."""
+    inputs = _inputs(spark, folder)
+    df = attach_policy(inputs.listings, inputs.feed_policy)
+    df = lf.with_prices(lf.with_base_columns(df, marketplace_names(inputs.feed_policy)))
+    return rp.seller_price_summary(df.withColumnRenamed("product_seller", "raw_seller")
+                                   .withColumnRenamed("product_seller_clean", "product_seller"))
+
+
+def feed_ingest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and weekly load: registered, raw rows, silver rows and status."""
+    inputs = _inputs(spark, folder)
+    return rp.feed_ingest_status(inputs.listings, sv.listing_batch_load(inputs), inputs.feed_policy)
+
+
+def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per feed after reading, after deduplication and after staging."""
+    inputs = _inputs(spark, folder)
+    silver = sv.listing_batch_load(inputs)
+    return rp.stage_row_counts(inputs.listings, silver, sv.staged_listings(silver))
+
+
+def raw_listing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed and weekly file: repeats, missing URLs, unreadable prices and times."""
+    return rp.raw_listing_profile(read_table(spark, folder, "listings"))
