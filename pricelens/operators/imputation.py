@@ -58,21 +58,20 @@ def missing(c: Column) -> Column:
 
 
 def needed_keys(df: DataFrame, values: dict[str, str]) -> DataFrame:
-    """(target, cache_key, title) for each listing row missing a target.
+    """(target, cache_key, title) for each listing row and target it is missing.
 
     ``values`` maps each target to the column holding its cascade result; ``df``
-    must carry ``name_key`` and ``class_key``. Empty keys never count.
+    must carry ``name_key`` and ``class_key``. Empty keys never count. All
+    targets come out of one pass over ``df`` (an explode, not a union).
     """
-    parts = []
+    needs = []
     for target, col in values.items():
-        key = "name_key" if target == BRAND else "class_key"
-        parts.append(df.filter(missing(F.col(col)) & (F.col(key) != ""))
-                     .select(F.lit(target).alias("target"), F.col(key).alias("cache_key"),
-                             F.col("title")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        key = F.col("name_key") if target == BRAND else F.col("class_key")
+        needs.append(F.struct(F.lit(target).alias("target"),
+                              F.when(missing(F.col(col)) & (key != ""), key).alias("cache_key")))
+    exploded = df.select("title", F.explode(F.array(*needs)).alias("_n"))
+    return (exploded.filter(F.col("_n.cache_key").isNotNull())
+            .select("_n.target", "_n.cache_key", "title"))
 
 
 def fill_from_lookup(df: DataFrame, lookup: DataFrame, values: dict[str, str],

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from pricelens.functions import calendar as cal
 from pricelens.functions.flags import availability_word_flag
 from pricelens.functions.text import (
-    class_key_from_name_key, clean, is_null_like, name_key, normalise_label, to_number,
+    NULL_TOKENS, class_key_from_name_key, clean, is_null_like, name_key, normalise_label,
+    to_number,
 )
+from pricelens.operators import imputation as im
 from pricelens.operators import listing_fields as lf
+from pricelens.operators import predictions as pr
 from pricelens.operators.calendar import calendar_table, clock_table
 from pricelens.operators.dedup import latest_per_key
 from pricelens.operators.policy import attach_policy, marketplace_names, resolved_feeds
@@ -492,3 +495,135 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def raw_listing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and weekly file: repeats, missing URLs, unreadable prices and times."""
     return rp.raw_listing_profile(read_table(spark, folder, "listings"))
+
+
+# ---------------------------------------------------------------- imputation
+
+def cache_lookup_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One usable predicted value per target and lookup key of the prediction cache."""
+    return im.cache_lookup_table(read_table(spark, folder, "prediction_cache"))
+
+
+def _labelled(inputs: Inputs) -> DataFrame:
+    """Raw listings with their cascade labels and title keys."""
+    df = _taxonomy(inputs).with_labels(attach_policy(inputs.listings, inputs.feed_policy))
+    return im.with_title_keys(df)
+
+
+CASCADE_COLUMNS = {im.CATEGORY: "category_label", im.SUBCATEGORY: "subcategory_label",
+                   im.BRAND: "brand_label"}
+
+
+def _unseen(inputs: Inputs) -> DataFrame:
+    needed = im.needed_keys(_labelled(inputs), CASCADE_COLUMNS)
+    per_key = needed.groupBy("target", "cache_key").agg(
+        F.min("title").alias("title"), F.count(F.lit(1)).alias("missing_rows"))
+    lookup = im.cache_lookup_table(inputs.prediction_cache)
+    return per_key.join(lookup.select("target", "cache_key"), ["target", "cache_key"], "left_anti")
+
+
+def unseen_title_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target, title keys still missing after the cascades that the cache cannot answer."""
+    return _unseen(_inputs(spark, folder))
+
+
+def impute_from_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing with missing targets filled from the cache, else the fallbacks."""
+    inputs = _inputs(spark, folder)
+    df = im.fill_from_lookup(_labelled(inputs), im.cache_lookup_table(inputs.prediction_cache),
+                             CASCADE_COLUMNS)
+    return df.select("feed", "load_id", "title",
+                     *[F.col(f"filled_{t}").alias(t) for t in im.TARGETS])
+
+
+def predictor_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Unseen keys batched into requests of at most 50 keys of one target."""
+    unseen = _unseen(_inputs(spark, folder)).select("target", "cache_key", "title")
+    return pr.batch_requests(unseen, ["target"])
+
+
+def model_response_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Key and value pairs parsed from the raw predictor replies."""
+    items = pr.reply_items(read_table(spark, folder, "model_responses"))
+    return items.drop("requested_at")
+
+
+def predictor_cascade_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target and key, the first non-blank answer in predictor priority order."""
+    return pr.cascade_merge(pr.reply_items(read_table(spark, folder, "model_responses")))
+
+
+def cache_append_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """New answers the cache cannot answer yet, appended to a cache dataset split by target."""
+    merged = pr.cascade_merge(pr.reply_items(read_table(spark, folder, "model_responses")))
+    lookup = im.cache_lookup_table(read_table(spark, folder, "prediction_cache"))
+    rows = pr.new_cache_rows(merged, lookup).checkpoint()
+    pr.append_to_cache(rows, new_output_path(spark, "prediction_cache"))
+    return rows
+
+
+def cache_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction cache rewritten, one row per target and key, into a new location."""
+    path = pr.compact_cache(read_table(spark, folder, "prediction_cache"),
+                            new_output_path(spark, "prediction_cache_compacted"))
+    return spark.read.parquet(path).select("target", "input_key", "predicted_value")
+
+
+# ---------------------------------------------------------------- expected results as SQL
+
+_NULL_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+KEYLESS_LISTING_COUNT_SQL = f"""
+SELECT feed, load_id,
+       count(*) FILTER (WHERE product_url IS NULL
+                        OR lower(trim(product_url)) IN ({_NULL_TOKENS_SQL})) AS keyless_rows,
+       count(*) AS total_rows
+FROM listings
+GROUP BY feed, load_id
+HAVING keyless_rows > 0
+"""
+
+FEED_POLICY_RESOLVED_SQL = """
+WITH names AS (
+    SELECT feed FROM feed_policy
+    UNION SELECT feed FROM listings
+    UNION SELECT decode(key) FROM listing_messages WHERE key IS NOT NULL
+)
+SELECT n.feed,
+       p.feed IS NOT NULL AS registered,
+       coalesce(p.price_strategy, 'swap') AS price_strategy,
+       coalesce(p.availability, 'price_fillna') AS availability,
+       coalesce(p.image_handling, 'basic') AS image_handling,
+       coalesce(p.brand_strategy, 'combine_first') AS brand_strategy,
+       coalesce(p.dedup_key, 'product_url') AS dedup_key,
+       coalesce(p.keep_row_seller, false) AS keep_row_seller,
+       coalesce(p.scraping_utc, false) AS scraping_utc
+FROM names n LEFT JOIN feed_policy p ON n.feed = p.feed
+"""
+
+AVAILABILITY_WORDS_SQL = """
+WITH raw AS (SELECT DISTINCT product_availability AS raw_availability FROM listings),
+t AS (SELECT raw_availability, replace(lower(trim(raw_availability)), '_', ' ') AS w FROM raw)
+SELECT raw_availability,
+       CASE WHEN w IN ('true', '1', 'yes', 'y', 'available', 'in stock',
+                       'متوفر', 'متاح', 'موجود', 'عندنا') THEN 1
+            WHEN w IN ('false', '0', 'no', 'n', 'unavailable', 'out of stock',
+                       'غير متوفر', 'غير متاح', 'فير متاح', 'مش موجود', 'مش عندنا') THEN 0
+            WHEN regexp_full_match(trim(w), '[+-]?[0-9]+') THEN coalesce(TRY_CAST(trim(w) AS INTEGER), 0)
+            ELSE 0 END AS availability_flag
+FROM t
+"""
+
+CACHE_COMPACTION_SQL = """
+SELECT target, input_key, min(predicted_value) AS predicted_value
+FROM prediction_cache
+WHERE trim(input_key) <> '' AND predicted_value IS NOT NULL AND trim(predicted_value) <> ''
+GROUP BY target, input_key
+"""
+
+ORACLE_SQL = {
+    "keyless_listing_count": KEYLESS_LISTING_COUNT_SQL,
+    "feed_policy_resolved": FEED_POLICY_RESOLVED_SQL,
+    "availability_words": AVAILABILITY_WORDS_SQL,
+    "cache_compaction": CACHE_COMPACTION_SQL,
+}
