@@ -65,11 +65,19 @@ def imputed(df: DataFrame, cache: DataFrame) -> DataFrame:
     return fill_from_lookup(df, cache_lookup_table(cache), values)
 
 
-def listing_batch_load(inputs: Inputs, as_of: dt.datetime = cal.AS_OF) -> DataFrame:
-    """The silver table: ``feed``, ``load_id`` and the 70 silver columns."""
-    taxonomy = Taxonomy.from_tables(inputs.taxonomy_aliases, inputs.taxonomy_rules,
-                                    inputs.brand_words)
-    marketplaces = marketplace_names(inputs.feed_policy)
+def listing_batch_load(inputs: Inputs, as_of: dt.datetime = cal.AS_OF,
+                       taxonomy: Taxonomy | None = None,
+                       marketplaces: list[str] | None = None) -> DataFrame:
+    """The silver table: ``feed``, ``load_id`` and the 70 silver columns.
+
+    ``taxonomy`` and ``marketplaces`` may be passed in when the plan is built
+    repeatedly over the same configuration, as for each streaming micro-batch.
+    """
+    if taxonomy is None:
+        taxonomy = Taxonomy.from_tables(inputs.taxonomy_aliases, inputs.taxonomy_rules,
+                                        inputs.brand_words)
+    if marketplaces is None:
+        marketplaces = marketplace_names(inputs.feed_policy)
     # The rule chains of the taxonomy run before the dedup shuffle and the other
     # row-wise steps after it, which keeps each generated stage small enough to
     # compile as one whole-stage function.

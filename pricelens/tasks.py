@@ -30,6 +30,8 @@ from pricelens.plans import reports as rp
 from pricelens.plans import silver as sv
 from pricelens.plans.warehouse import Star, build_star, write_star
 from pricelens.session import new_output_path, shared_folder
+from pricelens.sources.messages import MESSAGE_SCHEMA, bronze_rows, decode_messages
+from pricelens.streaming import listings as st
 from pricelens.sources.holidays import holiday_calendar as build_holiday_calendar
 from pricelens.sources.tables import RAW_FIELDS, Inputs, read_table
 
@@ -627,3 +629,50 @@ ORACLE_SQL = {
     "availability_words": AVAILABILITY_WORDS_SQL,
     "cache_compaction": CACHE_COMPACTION_SQL,
 }
+
+
+# ---------------------------------------------------------------- messages and streams
+
+def message_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored message decoded into feed, broker time, status and the 18 fields."""
+    return decode_messages(read_table(spark, folder, "listing_messages"))
+
+
+def _messages_glob(folder: str) -> str:
+    """Stored message files as a glob, which a file stream source accepts for files."""
+    return f"{folder.rstrip('/')}/listing_messages.parque[t]"
+
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    return new_output_path(spark, name)
+
+
+def listing_stream_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the stored messages into a checkpointed bronze table and returns it."""
+    base = _stream_folder(spark, "bronze")
+    messages = st.read_message_stream(spark, _messages_glob(folder))
+    st.run_bronze(messages, f"{base}/table", f"{base}/checkpoint")
+    return spark.read.schema(_bronze_schema(spark)).parquet(f"{base}/table")
+
+
+def _bronze_schema(spark: SparkSession):
+    return bronze_rows(decode_messages(spark.createDataFrame([], MESSAGE_SCHEMA))).schema
+
+
+def stream_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and decodable messages per feed key over the whole message stream."""
+    base = _stream_folder(spark, "feed_counts")
+    messages = st.read_message_stream(spark, _messages_glob(folder))
+    st.run_feed_counts(messages, read_table(spark, folder, "feed_policy"), f"{base}/table",
+                       f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/table")
+
+
+def listing_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams messages to bronze, then each bronze micro-batch to silver; returns silver."""
+    base = _stream_folder(spark, "stream")
+    messages = st.read_message_stream(spark, _messages_glob(folder))
+    st.run_bronze(messages, f"{base}/bronze", f"{base}/bronze_checkpoint")
+    bronze = spark.readStream.schema(_bronze_schema(spark)).parquet(f"{base}/bronze")
+    st.run_silver(bronze, _inputs(spark, folder), f"{base}/silver", f"{base}/silver_checkpoint")
+    return spark.read.parquet(f"{base}/silver")
