@@ -51,12 +51,29 @@ def parsed_utc(raw: Column) -> Column:
     return F.when(ok, utc)
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
+def utc_to_local(utc: Column, zone: str = LOCAL_ZONE) -> Column:
+    """Local wall time of a UTC ``timestamp_ntz``, by the time-zone database.
+
+    The zone offset at that instant comes from ``from_utc_timestamp`` (whose
+    zone is resolved once per task, unlike ``convert_timezone``) applied to
+    the instant built from epoch microseconds, so no step reads the session
+    time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), utc)
+    instant = F.timestamp_micros(micros)
+    offset = F.unix_micros(F.from_utc_timestamp(instant, zone)) - micros
+    return F.timestamp_add("MICROSECOND", offset, utc)
+
+
 def event_local(raw: Column, as_of: dt.datetime = AS_OF, zone: str = LOCAL_ZONE) -> Column:
     """Scrape time as local wall time; missing, unreadable or future times become as-of."""
     utc = parsed_utc(raw)
     cap = as_of_literal(as_of)
     fixed = F.when(utc.isNull() | (utc > cap), cap).otherwise(utc)
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), fixed)
+    return utc_to_local(fixed, zone)
 
 
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",

@@ -49,15 +49,32 @@ class Taxonomy:
 
     @classmethod
     def from_tables(cls, aliases: DataFrame, rules: DataFrame, brand_words: DataFrame) -> "Taxonomy":
+        """Reads the three small tables once each, with their size checked.
+
+        Normalisation runs in Spark, so aliases and brand words are matched by
+        exactly the expression applied to the listings; picking one label per
+        alias and ordering the rules is done on the collected rows.
+        """
+        alias_rows = collect_small(aliases.select(
+            "level", normalise_label(F.col("alias")).alias("key"), "alias", "label"))
+        best: dict[tuple[str, str], tuple[str, str]] = {}
+        for r in alias_rows:
+            if r.key is None:
+                continue
+            k = (r.level, r.key)
+            if k not in best or r.alias.encode("utf-8") < best[k][0].encode("utf-8"):
+                best[k] = (r.alias, r.label)
         alias_map: dict[str, dict[str, str]] = {CATEGORY: {}, SUBCATEGORY: {}}
-        for r in collect_small(normalised_aliases(aliases)):
-            alias_map.setdefault(r.level, {})[r.key] = r.label
+        for (level, key), (_, label) in best.items():
+            alias_map.setdefault(level, {})[key] = label
         rule_map: dict[str, list[tuple[str, str]]] = {CATEGORY: [], SUBCATEGORY: []}
-        for r in sorted(collect_small(rules.dropDuplicates(["level", "position"])),
-                        key=lambda r: (r.level, r.position)):
-            rule_map.setdefault(r.level, []).append((r.pattern, r.label))
-        words = sorted(r.word for r in collect_small(normalised_brand_words(brand_words)))
-        return cls(alias_map, rule_map, words)
+        seen = set()
+        for r in sorted(collect_small(rules), key=lambda r: (r.level, r.position)):
+            if (r.level, r.position) not in seen:
+                seen.add((r.level, r.position))
+                rule_map.setdefault(r.level, []).append((r.pattern, r.label))
+        words = collect_small(brand_words.select(normalise_label(F.col("word")).alias("word")))
+        return cls(alias_map, rule_map, sorted({r.word for r in words if r.word is not None}))
 
     def alias_of(self, level: str, text: Column) -> Column:
         entries = self.aliases.get(level) or {}

@@ -78,12 +78,12 @@ def listing_batch_load(inputs: Inputs, as_of: dt.datetime = cal.AS_OF,
                                         inputs.brand_words)
     if marketplaces is None:
         marketplaces = marketplace_names(inputs.feed_policy)
-    # The rule chains of the taxonomy run before the dedup shuffle and the other
-    # row-wise steps after it, which keeps each generated stage small enough to
-    # compile as one whole-stage function.
-    df = taxonomy.with_labels(prepared_listings(inputs, as_of))
+    # Cheap row-wise steps run before the dedup shuffle and the regex-heavy
+    # taxonomy after it, on the shuffled partitions; each side stays small
+    # enough to compile as one whole-stage function.
+    df = enriched(prepared_listings(inputs, as_of), marketplaces)
     df = latest_per_key(df)
-    df = enriched(df, marketplaces)
+    df = taxonomy.with_labels(df)
     df = imputed(df, inputs.prediction_cache)
     df = df.withColumn("_date", F.to_date(F.col("event_local")))
     df = with_calendar(df, "_date", holiday_calendar(inputs.holiday_responses))
