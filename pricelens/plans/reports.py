@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import calendar as cal
 from pricelens.functions.text import is_null_like, to_number
+from pricelens.operators.listing_fields import with_prices
 from pricelens.operators.lookup import broadcast_if_small
 from pricelens.plans.warehouse import Star
 from pricelens.sources.tables import RAW_FIELDS
@@ -118,3 +119,17 @@ def raw_listing_profile(listings: DataFrame, as_of: dt.datetime = cal.AS_OF) ->
                     *[F.col(c).cast("bigint") for c in ("rows", "exact_repeats", "keyless",
                                                          "bad_current_price", "unreadable_time",
                                                          "future_time")]))
+
+
+def price_summary_from_raw(listings: DataFrame) -> DataFrame:
+    """Seller summary of listings that carry a seller and raw price texts.
+
+    ``listings`` has ``product_seller``, ``product_current_price``,
+    ``product_old_price`` and optionally ``product_discount`` and
+    ``price_strategy`` (default ``swap``). Prices are repaired as in silver.
+    """
+    if "price_strategy" not in listings.columns:
+        listings = listings.withColumn("price_strategy", F.lit("swap"))
+    if "product_discount" not in listings.columns:
+        listings = listings.withColumn("product_discount", F.lit(None).cast("string"))
+    return seller_price_summary(with_prices(listings))
