@@ -57,7 +57,7 @@ def missing(c: Column) -> Column:
     return is_null_like(c)
 
 
-def needed_keys(df: DataFrame, values: dict[str, str]) -> DataFrame:
+def needed_keys(df: DataFrame, values: dict[str, str], extra: list[str] | None = None) -> DataFrame:
     """(target, cache_key, title) for each listing row and target it is missing.
 
     ``values`` maps each target to the column holding its cascade result; ``df``
@@ -69,9 +69,10 @@ def needed_keys(df: DataFrame, values: dict[str, str]) -> DataFrame:
         key = F.col("name_key") if target == BRAND else F.col("class_key")
         needs.append(F.struct(F.lit(target).alias("target"),
                               F.when(missing(F.col(col)) & (key != ""), key).alias("cache_key")))
-    exploded = df.select("title", F.explode(F.array(*needs)).alias("_n"))
+    extra = extra or []
+    exploded = df.select("title", *extra, F.explode(F.array(*needs)).alias("_n"))
     return (exploded.filter(F.col("_n.cache_key").isNotNull())
-            .select("_n.target", "_n.cache_key", "title"))
+            .select("_n.target", "_n.cache_key", "title", *extra))
 
 
 def fill_from_lookup(df: DataFrame, lookup: DataFrame, values: dict[str, str],

@@ -9,9 +9,11 @@ aggregation. The cache is only ever appended to or rewritten into a new place.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,5 +144,76 @@ def ask_predictor(requests: DataFrame, predictor: Predictor) -> DataFrame:
                         out.append((rid, target, key, str(value)))
             yield pd.DataFrame(out, columns=["request_id", "target", "cache_key", "predicted_value"])
 
+    _ship_by_value(predictor)
     grouped = requests.repartition("request_id").sortWithinPartitions("request_id")
     return grouped.mapInPandas(run, ANSWER_SCHEMA)
+
+
+def _ship_by_value(predictor: Predictor) -> None:
+    """Serialises this library's predictor code with the task, so that Python
+    workers need not have the library installed; predictors from other
+    packages are shipped as usual, by reference."""
+    module = sys.modules.get(getattr(predictor, "__module__", "") or "")
+    if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+        cloudpickle.register_pickle_by_value(module)
+
+
+def first_word_brand(feed: str, target: str, items: list[tuple[str, str]]) -> dict[str, str]:
+    """A deterministic stand-in predictor: a brand is the first alphabetic word of the key.
+
+    It answers only brand requests, and only when the key starts with a word
+    of three or more ASCII letters; everything else stays unanswered.
+    """
+    if target != "product_brand":
+        return {}
+    out = {}
+    for key, _ in items:
+        word = (key or "").split(" ", 1)[0]
+        if len(word) >= 3 and word.isascii() and word.isalpha():
+            out[key] = word
+    return out
+
+
+def run_imputation(needed: DataFrame, cache: DataFrame, predictor: Predictor | None,
+                   staging_path: str, cache_path: str | None,
+                   fallbacks: dict[str, str] | None = None) -> DataFrame:
+    """Resolves every missing (target, key): from the cache, a predictor, else a fallback.
+
+    ``needed`` has ``target``, ``cache_key``, ``title`` and ``feed`` per listing
+    need. Unseen keys go to ``predictor`` once each, in requests of at most 50
+    keys of one feed and target. Answers are written once to ``staging_path``
+    (so task retries cannot store an answer twice), appended from there to the
+    cache at ``cache_path`` split by target, and read back for the result:
+    ``target, input_key, predicted_value, source`` (cache, predictor, fallback).
+    """
+    from pricelens.operators.imputation import FALLBACKS, cache_lookup_table
+
+    fallbacks = fallbacks or FALLBACKS
+    keys = needed.groupBy("target", "cache_key").agg(F.min("title").alias("title"),
+                                                     F.min("feed").alias("feed"))
+    lookup = cache_lookup_table(cache)
+    cached = keys.join(lookup, ["target", "cache_key"], "inner").select(
+        "target", "cache_key", "predicted_value", F.lit("cache").alias("source"))
+    unseen = keys.join(lookup.select("target", "cache_key"), ["target", "cache_key"], "left_anti")
+    spark = needed.sparkSession
+    if predictor is not None:
+        requests = batch_requests(unseen, ["feed", "target"])
+        answers = (ask_predictor(requests, predictor)
+                   .withColumn("predicted_value", usable_value(F.col("predicted_value")))
+                   .filter(F.col("predicted_value").isNotNull())
+                   .groupBy("target", "cache_key").agg(F.min("predicted_value").alias("predicted_value")))
+        answers.write.mode("errorifexists").parquet(staging_path)
+        stored = spark.read.parquet(staging_path)
+        if cache_path is not None:
+            append_to_cache(stored.withColumnRenamed("cache_key", "input_key"), cache_path)
+        predicted = stored.select("target", "cache_key", "predicted_value",
+                                  F.lit("predictor").alias("source"))
+    else:
+        predicted = spark.createDataFrame([], "target string, cache_key string, "
+                                              "predicted_value string, source string")
+    fallback_map = F.create_map(*[F.lit(x) for kv in fallbacks.items() for x in kv])
+    rest = (unseen.join(predicted.select("target", "cache_key"), ["target", "cache_key"], "left_anti")
+            .select("target", "cache_key", F.try_element_at(fallback_map, F.col("target"))
+                    .alias("predicted_value"), F.lit("fallback").alias("source")))
+    return (cached.unionByName(predicted).unionByName(rest)
+            .withColumnRenamed("cache_key", "input_key"))

@@ -24,6 +24,7 @@ from pricelens.operators.calendar import calendar_table, clock_table
 from pricelens.operators.dedup import latest_per_key
 from pricelens.operators.policy import attach_policy, marketplace_names, resolved_feeds
 from pricelens.operators.taxonomy import Taxonomy
+from pricelens.plans import category_model as cm
 from pricelens.plans import metrics as mx
 from pricelens.plans import quality as qa
 from pricelens.plans import reports as rp
@@ -512,21 +513,37 @@ def _labelled(inputs: Inputs) -> DataFrame:
     return im.with_title_keys(df)
 
 
+LABEL_INPUTS = ["feed", "title", "product_category", "product_subcategory", "product_brand"]
+
+
+def _labelled_combinations(inputs: Inputs) -> DataFrame:
+    """Distinct label inputs with their row counts (``rows``), labelled once each.
+
+    Listings repeat the same title and fields week after week, so the regex
+    cascade runs on the distinct combinations rather than on every row; the
+    pre-aggregation also combines map-side, so a hot product costs one row.
+    """
+    combos = inputs.listings.groupBy(*LABEL_INPUTS).agg(F.count(F.lit(1)).alias("rows"))
+    df = _taxonomy(inputs).with_labels(attach_policy(combos, inputs.feed_policy))
+    return im.with_title_keys(df)
+
+
 CASCADE_COLUMNS = {im.CATEGORY: "category_label", im.SUBCATEGORY: "subcategory_label",
                    im.BRAND: "brand_label"}
 
 
 def _unseen(inputs: Inputs) -> DataFrame:
-    needed = im.needed_keys(_labelled(inputs), CASCADE_COLUMNS)
+    needed = im.needed_keys(_labelled_combinations(inputs), CASCADE_COLUMNS, extra=["rows", "feed"])
     per_key = needed.groupBy("target", "cache_key").agg(
-        F.min("title").alias("title"), F.count(F.lit(1)).alias("missing_rows"))
+        F.min("title").alias("title"), F.sum("rows").cast("bigint").alias("missing_rows"),
+        F.min("feed").alias("feed"))
     lookup = im.cache_lookup_table(inputs.prediction_cache)
     return per_key.join(lookup.select("target", "cache_key"), ["target", "cache_key"], "left_anti")
 
 
 def unseen_title_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per target, title keys still missing after the cascades that the cache cannot answer."""
-    return _unseen(_inputs(spark, folder))
+    return _unseen(_inputs(spark, folder)).drop("feed")
 
 
 def impute_from_cache(spark: SparkSession, folder: str) -> DataFrame:
@@ -676,3 +693,30 @@ def listing_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
     bronze = spark.readStream.schema(_bronze_schema(spark)).parquet(f"{base}/bronze")
     st.run_silver(bronze, _inputs(spark, folder), f"{base}/silver", f"{base}/silver_checkpoint")
     return spark.read.parquet(f"{base}/silver")
+
+
+# ---------------------------------------------------------------- model training
+
+def category_model_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted categories for titles the cascade left unresolved, by a trained classifier."""
+    predicted, metrics = cm.train_and_predict(_labelled_combinations(_inputs(spark, folder)))
+    return predicted
+
+
+def listing_imputation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Fills missing targets through the cache and a predictor, growing a working cache.
+
+    The given cache is first copied into a working cache under the shared
+    folder; the run appends its new answers there, so a second run over the
+    same working cache sends no request for keys already answered. The
+    predictor here is the deterministic first-word brand guesser.
+    """
+    inputs = _inputs(spark, folder)
+    work = new_output_path(spark, "imputation")
+    cache_path = f"{work}/prediction_cache"
+    (inputs.prediction_cache.select("input_key", "predicted_value", "target")
+     .write.mode("errorifexists").partitionBy("target").parquet(cache_path))
+    needed = im.needed_keys(_labelled_combinations(inputs), CASCADE_COLUMNS, extra=["feed"])
+    result = pr.run_imputation(needed, spark.read.parquet(cache_path), pr.first_word_brand,
+                               f"{work}/answers", cache_path)
+    return result
