@@ -11,8 +11,8 @@ class only: two sets with the wanted similarity must share at least
 ``SHARED`` of their retained values (up to a chance of about 1 in 30,000 for a
 pair right at the threshold), so they meet in the rarest ``1 - SHARED`` part,
 and passages that many documents share hardly form lists. Lists that are long
-all the same compare every member with the list's most typical one; only
-members which that leaves unlinked are compared with the rest.
+all the same compare every member with the list's most typical one, the hub;
+only members which that leaves unconnected are compared with the rest.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from pricelens.llm.shared import WordMemo, ascii_words, connected_components, wr
 SKETCH = 64
 SHARED = 0.59
 LONG_LIST = 48
+BLOCK = 1024
+COLUMNS = 4096
 
 _hashes = WordMemo(xxh3_64_intdigest)
 
@@ -137,21 +139,59 @@ def _links(documents: DataFrame, classes: DataFrame, words: int, threshold: int)
     sketches = classes.select("rep", "sketch")
     first = written(_confirmed(_probable(short.union(to_hub).distinct(), sketches), documents, words, threshold), "links")
 
-    # Members of long lists that are not yet connected with the list's hub meet all others there.
-    long_lists = lists.where(f"df > {LONG_LIST}")
-    if long_lists.isEmpty():
-        return first
+    long_lists = lists.where(f"df > {LONG_LIST}").select("value", "rep")
+    return first if long_lists.isEmpty() else first.union(_links_beside_hubs(first, long_lists, hubs, documents, words, threshold))
+
+
+def _links_beside_hubs(first: DataFrame, long_lists: DataFrame, hubs: DataFrame, documents: DataFrame, words: int, threshold: int) -> DataFrame:
+    """Links of those members of long lists that are not connected with their list's hub.
+
+    Lists with the same hub are one circle. Within it, the unconnected members
+    are compared with all others exactly, in blocks of bounded size; only pairs
+    that join two components leave a block.
+    """
     known = connected_components(first)
-    placed = (long_lists.join(known, F.col("rep") == F.col("node"), "left")
-              .select("value", "rep", "n_shingles", F.coalesce("component", "rep").alias("component")))
-    centre = hubs.join(known, F.col("rep") == F.col("node"), "left").select("value", F.coalesce("component", "rep").alias("centre"))
-    placed = written(placed.join(centre, "value").withColumn("apart", F.expr("component <> centre"))
-                     .join(sketches, "rep"), "long-lists")
-    left, right = placed.where("apart").alias("x"), placed.alias("y")
-    rest = left.join(right, F.expr(f"x.value = y.value and x.component <> y.component and (x.rep < y.rep or not y.apart) and {close}")
-                     & _estimate("x.sketch", "y.sketch")).select(
-        F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
-    return first.union(_confirmed(rest, documents, words, threshold))
+    component = lambda c: F.coalesce("component", c).alias(f"{c}_component")
+    circles = (long_lists.join(hubs.select("value", F.col("rep").alias("hub")), "value").select("hub", "rep").distinct()
+               .join(known, F.col("rep") == F.col("node"), "left").select("hub", "rep", component("rep"))
+               .join(known, F.col("hub") == F.col("node"), "left").select("hub", "rep", "rep_component", component("hub"))
+               .withColumn("apart", F.expr("rep_component <> hub_component")))
+    circles = written(circles, "circles")
+    blocks = circles.groupBy("hub").agg(F.expr(f"int(ceil(count_if(apart) / {BLOCK}))").alias("asking"),
+                                        F.expr(f"int(ceil(count(*) / {BLOCK}))").alias("answering")).where("asking > 0")
+    members = circles.join(blocks, "hub")
+    sets = written(documents.select("doc_id", "text").join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id")
+                   .mapInPandas(_full_sets(words), "rep long, members binary"), "circle-sets")
+    asking = members.where("apart").select("hub", "rep", "rep_component", F.lit(True).alias("asks"),
+                                           F.expr("int(pmod(xxhash64(rep), asking))").alias("x"), F.explode(F.expr("sequence(0, answering - 1)")).alias("y"))
+    answering = members.select("hub", "rep", "rep_component", F.lit(False).alias("asks"),
+                               F.explode(F.expr("sequence(0, asking - 1)")).alias("x"), F.expr("int(pmod(xxhash64(rep, 1), answering))").alias("y"))
+    return asking.union(answering).join(sets, "rep").groupBy("hub", "x", "y").applyInPandas(_joining_pairs(threshold), "a long, b long")
+
+
+def _joining_pairs(threshold: int):
+    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        """Per asking member, one exact link to each other component among those that answer."""
+        sets = [np.frombuffer(m, np.int64) for m in rows["members"]]
+        sizes = np.array([len(s) for s in sets], np.float32)
+        owner = np.repeat(np.arange(len(sets)), sizes.astype(int))
+        values, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = uses > 1
+        column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
+        asks = rows["asks"].to_numpy(bool)
+        both = np.zeros((asks.sum(), (~asks).sum()), np.float32)
+        for start in range(0, int(shared.sum()), COLUMNS):
+            part = (column >= start) & (column < start + COLUMNS)
+            held = np.zeros((len(sets), COLUMNS), np.float32)
+            held[owner[part], column[part] - start] = 1
+            both += held[asks] @ held[~asks].T
+        union = sizes[asks][:, None] + sizes[~asks] - both
+        reps, components = rows["rep"].to_numpy(), rows["rep_component"].to_numpy()
+        linked = (100 * both >= threshold * union) & (components[asks][:, None] != components[~asks])
+        x, y = np.nonzero(linked)
+        found = pd.DataFrame({"a": reps[asks][x], "b": reps[~asks][y], "component": components[~asks][y]})
+        return found.drop_duplicates(["a", "component"])[["a", "b"]]
+    return pairs
 
 
 def _rarest_values(classes: DataFrame) -> DataFrame:
