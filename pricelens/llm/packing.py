@@ -11,8 +11,11 @@ its sequence, so only the histogram ever reaches the driver.
 
 from __future__ import annotations
 
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,8 @@ from pricelens.llm.shared import WordMemo, written
 
 UNIT = 8
 RANKED_TOGETHER = 50_000
+# Letters followed by up to eight ASCII marks.
+MARKED = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]{1,8})")
 
 _encoders: dict[str, WordMemo] = {}
 
@@ -32,13 +37,38 @@ _encoders: dict[str, WordMemo] = {}
 def _encoder(path: str) -> WordMemo:
     """Token ids of single words as little-endian bytes; the tokenizer drops white space."""
     if path not in _encoders:
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        _encoders[path] = WordMemo(lambda word: np.array(
-            tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+        _encoders[path] = WordMemo(word_encoder(path))
     return _encoders[path]
 
 
+def word_encoder(path: str) -> Callable[[str], bytes]:
+    """A function from a word to its ids, as the tokenizer at ``path`` gives them.
+
+    The tokenizer lower-cases, splits letters from marks and spells bytes as
+    printable characters before it looks for pieces. For plain words, which are
+    nearly all, these steps are trivial and the pieces are asked for directly.
+    """
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    model = tokenizer.model
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    spelled = dict(zip((b for b in range(256) if b not in printable), range(256, 512)))
+
+    @cache
+    def marks(run: str) -> list[int]:
+        return tokenizer.encode(run, add_special_tokens=False).ids
+
+    def ids(word: str) -> list[int]:
+        letters, run = MARKED.fullmatch(word).groups() if MARKED.fullmatch(word) else (word, "")
+        lower = letters.lower()
+        if lower.isalpha() and "Σ" not in letters and is_normalized("NFC", word):
+            found = [t.id for t in model.tokenize(lower.encode().decode("latin-1").translate(spelled))]
+            return found + marks(run) if run else found
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return lambda word: np.array(ids(word), "<u4").tobytes()
+
+
 def tokenised_pieces(documents: DataFrame, tokenizer_path: str, end_id: int = 1, length: int = 2048) -> DataFrame:
     """Cut every document (doc_id, text) into pieces of at most ``length`` ids.
 

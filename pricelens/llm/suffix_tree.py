@@ -50,9 +50,6 @@ class SuffixTree:
     group_sizes: np.ndarray
     unseen: float
 
-    def symbol(self, word: bytes) -> int:
-        return _symbol(word, self.frequent)
-
 
 def _symbol(word: bytes, frequent: dict[int, int]) -> int:
     found = frequent.get(_hash(word))
@@ -142,18 +139,10 @@ def score(documents: DataFrame, words: DataFrame, tree: SuffixTree, frequent_wor
     totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
     cutoff = _cutoff(words, frequent_words)
     table = words.where(F.col("count") >= cutoff).toArrow().sort_by("hash")
-    shared = documents.sparkSession.sparkContext.broadcast((tree, table["hash"].to_numpy(), table["count"].to_numpy()))
+    shared = documents.sparkSession.sparkContext.broadcast(_Scorer(tree, table["hash"].to_numpy(), table["count"].to_numpy()))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, hashes, counts = shared.value
-
-        def value(word: bytes) -> complex:
-            """Symbol and count; count 0 stands for a rare or unknown word."""
-            key = _hash(word)
-            at = np.searchsorted(hashes, key)
-            return complex(tree.symbol(word), counts[at] if at < len(hashes) and hashes[at] == key else 0)
-
-        values = WordMemo(value)
+        tree, values = shared.value.tree, shared.value.values()
         share = np.log10((1 - tree.unseen) / tree.group_sizes)
         share[GROUPS:] = 0
         for batch in batches:
@@ -183,6 +172,29 @@ def score(documents: DataFrame, words: DataFrame, tree: SuffixTree, frequent_wor
         (F.col("logs") + more("more_logs") - F.col("n_tokens") * scale).alias("base_score"), (F.col("score") + more("more_score")).alias("score")))
 
 
+@dataclass
+class _Scorer:
+    """The tree and the counts of frequent words, with the table of words that a worker has met."""
+
+    tree: SuffixTree
+    hashes: np.ndarray
+    counts: np.ndarray
+    met: WordMemo | None = None
+
+    def values(self) -> WordMemo:
+        """Symbol and count of each word; count 0 stands for a rare or unknown word."""
+        if self.met is None:
+            counts, frequent = dict(zip(self.hashes.tolist(), self.counts.tolist())), self.tree.frequent
+
+            def value(word: bytes) -> complex:
+                key = _hash(word)
+                symbol = frequent.get(key)
+                return complex(crc32(word[-2:]) % GROUPS if symbol is None else symbol, counts.get(key, 0))
+
+            self.met = WordMemo(value)
+        return self.met
+
+
 def _cutoff(words: DataFrame, most: int) -> float:
     """The lowest count that at most ``most`` words reach, found over narrow classes of counts."""
     classes = words.groupBy(F.expr("int(8 * log2(count))").alias("size")).agg(F.count("*").alias("kinds"), F.min("count").alias("least")).collect()

@@ -36,6 +36,16 @@ class ToxicityModel:
 
     weights: np.ndarray
     bias: float
+    met: WordMemo | None = None
+
+    def values(self) -> WordMemo:
+        """What each word adds and its number of vectors, as one complex number."""
+        if self.met is None:
+            def value(word: str) -> complex:
+                ids = subwords(word)
+                return complex(self.weights[ids].sum(), len(ids))
+            self.met = WordMemo(value)
+        return self.met
 
 
 def train(labelled: DataFrame, sample_rows: int = 5000, dims: int = 8, epochs: int = 5, seed: int = 3) -> ToxicityModel:
@@ -98,13 +108,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights, bias = shared.value.weights, shared.value.bias
-
-        def word_value(word: str) -> complex:
-            ids = subwords(word)
-            return complex(weights[ids].sum(), len(ids))
-
-        values = WordMemo(word_value)
+        values, bias = shared.value.values(), shared.value.bias
         for texts in batches:
             totals = [sum(map(values.__getitem__, text.lower().split()), 0j) if text else 0j for text in texts]
             yield pd.Series([1 / (1 + np.exp(-np.clip(t.real / max(1, t.imag) + bias, -30, 30))) for t in totals], dtype=float)
