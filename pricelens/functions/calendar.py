@@ -89,7 +89,8 @@ def date_id_of(d: Column) -> Column:
 
 
 def date_from_id(date_id: Column) -> Column:
-    return F.to_date(date_id.cast("string"), "yyyyMMdd")
+    parts = F.floor(date_id / 10000), F.floor(date_id / 100) % 100, date_id % 100
+    return F.make_date(*[p.cast("int") for p in parts])
 
 
 def season_of(month: Column) -> Column:

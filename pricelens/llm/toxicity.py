@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.shared import WordMemo
 
 BUCKETS = 1 << 18
+BATCH = 32
 
 
 def subwords(word: str) -> list[int]:
@@ -48,11 +49,12 @@ class ToxicityModel:
         return self.met
 
 
-def train(labelled: DataFrame, sample_rows: int = 5000, dims: int = 8, epochs: int = 5, seed: int = 3) -> ToxicityModel:
+def train(labelled: DataFrame, sample_rows: int = 5000, dims: int = 8, updates: int = 600, seed: int = 3) -> ToxicityModel:
     """Fit on at most ``sample_rows`` rows of (doc_id, text, toxic), drawn by a hash of doc_id.
 
     Rows without a label are ignored; null texts count as empty. Without rows of
-    both labels every text scores the share of label 1.
+    both labels every text scores the share of label 1. Small samples are passed
+    over more often, so that the model always gets about ``updates`` steps.
     """
     labelled = labelled.where("toxic in (0, 1)").select("doc_id", "text", "toxic")
     share = sample_rows / max(sample_rows, labelled.count())
@@ -66,10 +68,10 @@ def train(labelled: DataFrame, sample_rows: int = 5000, dims: int = 8, epochs: i
         found = [memo[w] for w in (row["text"] or "").lower().split()] or [np.empty(0, np.int32)]
         ids, counts = np.unique(np.concatenate(found), return_counts=True)
         texts.append((ids.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
-    return _fit(texts, labels, dims, epochs, np.random.default_rng(seed))
+    return _fit(texts, labels, dims, -(-updates * BATCH // len(texts)), np.random.default_rng(seed))
 
 
-def _fit(texts, labels: np.ndarray, dims: int, epochs: int, rng: np.random.Generator, batch: int = 32) -> ToxicityModel:
+def _fit(texts, labels: np.ndarray, dims: int, epochs: int, rng: np.random.Generator) -> ToxicityModel:
     """Adagrad on the cross-entropy of the softmax over both labels."""
     vectors = rng.uniform(-0.5, 0.5, (BUCKETS, dims)).astype(np.float32) / dims
     layer, bias = rng.normal(0, 0.1, (dims, 2)), np.zeros(2)
@@ -77,8 +79,8 @@ def _fit(texts, labels: np.ndarray, dims: int, epochs: int, rng: np.random.Gener
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     for _ in range(epochs):
         order = rng.permutation(len(texts))
-        for start in range(0, len(order), batch):
-            chosen = order[start:start + batch]
+        for start in range(0, len(order), BATCH):
+            chosen = order[start:start + BATCH]
             means = np.stack([texts[i][1] @ vectors[texts[i][0]] for i in chosen])
             logits = means @ layer + bias
             chance = np.exp(logits - logits.max(1, keepdims=True))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import calendar as cal
-from pricelens.operators.lookup import broadcast_if_small
 
 NOT_A_HOLIDAY = "N/A"
 
@@ -15,10 +14,10 @@ def with_calendar(df: DataFrame, date_col: str, holidays: DataFrame) -> DataFram
     """Adds the 29 calendar columns for the date in ``date_col``.
 
     The holiday calendar holds at most one row per day of the years it covers,
-    so it is broadcast after a size check and joined on the date.
+    so Spark broadcasts it by its size.
     """
-    hol = broadcast_if_small(holidays.select(
-        F.col("holiday_date").alias("_hdate"), F.col("name").alias("_hname")))
+    hol = holidays.select(
+        F.col("holiday_date").alias("_hdate"), F.col("name").alias("_hname"))
     df = df.join(hol, F.col(date_col) == F.col("_hdate"), "left")
     cols = cal.calendar_columns(F.col(date_col))
     cols["is_holyday"] = F.when(F.col("_hdate").isNotNull(), F.lit(1)).otherwise(F.lit(0))

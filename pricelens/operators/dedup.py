@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import is_null_like
 from pricelens.sources.tables import RAW_FIELDS
 
-FAR_FUTURE = "2999-12-31 00:00:00"
-
 
 def dedup_key(policy_col: str = "dedup_key") -> F.Column:
     """Text of the row's dedup column: the URL, or the title for name-keyed feeds."""
@@ -36,9 +34,10 @@ def latest_per_key(df: DataFrame, fields: list[str] | None = None,
     keyless = df.filter(is_null_like(F.col("_key")))
     keyed = df.filter(~is_null_like(F.col("_key")))
     rest = [c for c in df.columns if c not in ("feed", "load_id", "_key")]
-    # microseconds before a far-future instant: smallest for the latest scrape
-    ordering = [F.timestamp_diff("MICROSECOND", F.col(order_col),
-                                  F.lit(FAR_FUTURE).cast("timestamp_ntz")).alias("_o")]
+    # Wall-clock parts, negated so that the latest is smallest; no session time zone is involved.
+    at = F.col(order_col)
+    ordering = [(-F.unix_date(F.to_date(at))).alias("_day"),
+                (-(F.hour(at) * 3600 + F.minute(at) * 60 + F.date_part(F.lit("SECOND"), at))).alias("_second")]
     best = (keyed.groupBy("feed", "load_id", "_key")
             .agg(F.min(F.struct(*ordering, *[F.col(f) for f in fields],
                                 *[F.col(c) for c in rest if c not in fields])).alias("_w")))

@@ -68,7 +68,7 @@ def with_media(df: DataFrame) -> DataFrame:
 def with_units(df: DataFrame) -> DataFrame:
     """Adds ``product_measuring_unit``, ``weight_value`` and ``product_count``."""
     df = df.withColumn("_qty", units.quantity_text(F.col("product_weight"), F.col("title")))
-    cols = units.units_from_quantity(F.col("_qty"))
+    cols = units.measures(F.col("_qty"))
     cols["weight_value"] = cols.pop("product_weight")
     return df.withColumns(cols).drop("_qty")
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.lookup import broadcast_if_small, collect_small
 
 # Default value of every policy setting.
 POLICY_DEFAULTS = {
@@ -37,11 +36,11 @@ def resolve_policy(policy: DataFrame) -> DataFrame:
 def attach_policy(df: DataFrame, policy: DataFrame) -> DataFrame:
     """Add the resolved policy columns to every row, by feed.
 
-    The policy is one row per feed, so it is broadcast once its size is
-    checked; feeds missing from it get the defaults.
+    Spark broadcasts the policy, one row per feed, by its size. Feeds missing
+    from it get the defaults.
     """
     resolved = resolve_policy(policy).withColumn("registered", F.lit(True))
-    joined = df.join(broadcast_if_small(resolved), on="feed", how="left")
+    joined = df.join(resolved, on="feed", how="left")
     return joined.withColumns({
         **{k: F.coalesce(F.col(k), F.lit(v)) for k, v in POLICY_DEFAULTS.items()},
         "registered": F.coalesce(F.col("registered"), F.lit(False)),
@@ -50,7 +49,7 @@ def attach_policy(df: DataFrame, policy: DataFrame) -> DataFrame:
 
 def marketplace_names(policy: DataFrame) -> list[str]:
     """Names of the feeds whose rows keep their own seller (the marketplaces)."""
-    rows = collect_small(resolve_policy(policy).filter(F.col("keep_row_seller")).select("feed"))
+    rows = resolve_policy(policy).filter(F.col("keep_row_seller")).select("feed").collect()
     return sorted(r.feed for r in rows)
 
 

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.operators.imputation import key_for_target, usable_value
-from pricelens.operators.lookup import collect_small
 
 REQUEST_SIZE = 50
+GROUPED_REQUESTS = 200
+
+# Wrapped in brackets, text with anything after its value doesn't parse.
+STRICT = {"allowSingleQuotes": "false"}
 
 ITEM_SCHEMA = T.StructType([T.StructField("input_key", T.StringType()),
                             T.StructField("predicted_value", T.StringType())])
@@ -38,11 +41,13 @@ def reply_items(replies: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("response"), r"^[\s`]+|[\s`]+$", "")
     text = F.regexp_replace(F.regexp_replace(text, r"^json", ""), r"^\s+", "")
     df = replies.filter(F.col("response").isNotNull()).withColumn("_text", text)
-    as_object = F.from_json(F.col("_text"), T.MapType(T.StringType(), T.StringType()))
-    first_value = F.when(F.col("_text").startswith("{"), F.get(F.map_values(as_object), 0))
-    array_text = F.when(F.col("_text").startswith("["), F.col("_text")).otherwise(
-        F.when(F.ltrim(first_value).startswith("["), first_value))
-    df = df.withColumn("_elements", F.from_json(array_text, T.ArrayType(T.StringType())))
+    whole = F.concat(F.lit("["), F.col("_text"), F.lit("]"))
+    as_object = F.get(F.from_json(whole, "array<map<string,string>>", STRICT), 0)
+    holds_array = F.col("_text").rlike(r'^\{\s*"([^"\\]|\\.)*"\s*:\s*\[')
+    as_array = F.get(F.from_json(whole, "array<array<string>>", STRICT), 0)
+    inner = F.from_json(F.when(holds_array, F.get(F.map_values(as_object), 0)), "array<string>", STRICT)
+    elements = F.when(F.col("_text").startswith("["), as_array).otherwise(inner)
+    df = df.withColumn("_elements", elements)
     items = df.select("request_id", "target", "tier", "requested_at",
                       F.posexplode("_elements").alias("item_index", "_element"))
     items = items.filter(F.ltrim(F.col("_element")).startswith("{")).withColumn(
@@ -100,13 +105,16 @@ def compact_cache(cache: DataFrame, target_path: str, rows_per_file: int = 100_0
 def batch_requests(unseen: DataFrame, by: list[str], size: int = REQUEST_SIZE) -> DataFrame:
     """Adds ``request_id``: requests of at most ``size`` keys sharing the ``by`` columns.
 
-    Keys are hashed into groups of about ``size`` keys per ``by`` value first, so
-    every window partition stays small however many keys a target has.
+    The keys of each ``by`` value are hashed into groups of about
+    ``GROUPED_REQUESTS`` requests, so no window partition grows with the data
+    and only the last request of a group is not full.
     """
-    counts = {tuple(r[c] for c in by): r["n"]
-              for r in collect_small(unseen.groupBy(*by).agg(F.count(F.lit(1)).alias("n")))}
-    groups = max(1, max((math.ceil(n / size) for n in counts.values()), default=1))
-    df = unseen.withColumn("_group", F.pmod(F.xxhash64("cache_key"), F.lit(groups)))
+    groups = unseen.groupBy(*by).agg(F.ceil(F.count("*") / (size * GROUPED_REQUESTS)).alias("_groups"))
+    same = F.lit(True)
+    for c in by:
+        same = same & F.col(f"u.{c}").eqNullSafe(F.col(f"g.{c}"))
+    df = (unseen.alias("u").join(groups.alias("g"), same).select("u.*", "_groups")
+          .withColumn("_group", F.pmod(F.xxhash64("cache_key"), F.col("_groups"))).drop("_groups"))
     w = Window.partitionBy(*by, "_group").orderBy("cache_key")
     df = df.withColumn("_chunk", F.floor((F.row_number().over(w) - 1) / size))
     return df.withColumn(

@@ -1,7 +1,7 @@
 """Category, subcategory and brand resolution from aliases, ordered rules and brand words.
 
-The taxonomy tables are small configuration data. Their rows are checked for
-size and turned into literal expressions: aliases into a map lookup, the ordered
+The taxonomy tables are small configuration data. Their rows are
+read whole and turned into literal expressions: aliases into a map lookup, the ordered
 rules into one flat ``CASE WHEN rlike`` chain per level, and brand words into an
 ``IN`` list. The listings then resolve their labels with narrow projections and
 no join or shuffle, however large they are.
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.text import leading_token, normalise_label, title_case
-from pricelens.operators.lookup import collect_small
 
 CATEGORY = "category"
 SUBCATEGORY = "subcategory"
@@ -49,14 +48,14 @@ class Taxonomy:
 
     @classmethod
     def from_tables(cls, aliases: DataFrame, rules: DataFrame, brand_words: DataFrame) -> "Taxonomy":
-        """Reads the three small tables once each, with their size checked.
+        """Reads the three small tables once each.
 
         Normalisation runs in Spark, so aliases and brand words are matched by
         exactly the expression applied to the listings; picking one label per
         alias and ordering the rules is done on the collected rows.
         """
-        alias_rows = collect_small(aliases.select(
-            "level", normalise_label(F.col("alias")).alias("key"), "alias", "label"))
+        alias_rows = aliases.select(
+            "level", normalise_label(F.col("alias")).alias("key"), "alias", "label").collect()
         best: dict[tuple[str, str], tuple[str, str]] = {}
         for r in alias_rows:
             if r.key is None:
@@ -69,11 +68,11 @@ class Taxonomy:
             alias_map.setdefault(level, {})[key] = label
         rule_map: dict[str, list[tuple[str, str]]] = {CATEGORY: [], SUBCATEGORY: []}
         seen = set()
-        for r in sorted(collect_small(rules), key=lambda r: (r.level, r.position)):
+        for r in sorted(rules.collect(), key=lambda r: (r.level, r.position)):
             if (r.level, r.position) not in seen:
                 seen.add((r.level, r.position))
                 rule_map.setdefault(r.level, []).append((r.pattern, r.label))
-        words = collect_small(brand_words.select(normalise_label(F.col("word")).alias("word")))
+        words = brand_words.select(normalise_label(F.col("word")).alias("word")).collect()
         return cls(alias_map, rule_map, sorted({r.word for r in words if r.word is not None}))
 
     def alias_of(self, level: str, text: Column) -> Column:

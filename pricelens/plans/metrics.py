@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.calendar import date_from_id
-from pricelens.operators.lookup import broadcast_if_small
 from pricelens.plans.warehouse import Star, time_spine
 
 MEASURES = ["avg_product_price", "max_product_price", "min_product_price", "sum_of_discounts",
@@ -118,13 +117,12 @@ def metrics(star: Star, group_by: list[str] | None = None, grain: str | None = N
 def metrics_by_day(star: Star) -> DataFrame:
     """Daily metrics on the day spine between the first and last fact day."""
     daily = metrics(star, grain="day").withColumnRenamed("period_start", "date_day")
-    # one row per observed day: bounded by the spine, so it is broadcast
     lo, hi = daily.agg(F.min("date_day"), F.max("date_day")).first()
     spine = time_spine(star.fact_product.sparkSession)
     if lo is None:
         spine = spine.limit(0)
     else:
         spine = spine.filter(F.col("date_day").between(F.lit(lo), F.lit(hi)))
-    out = spine.join(broadcast_if_small(daily), "date_day", "left")
+    out = spine.join(daily, "date_day", "left")
     return out.select("date_day", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
                                     if m == "fact_rows" else F.col(m) for m in MEASURES])

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pricelens.functions import calendar as cal
 from pricelens.functions.text import is_null_like, to_number
 from pricelens.operators.listing_fields import with_prices
-from pricelens.operators.lookup import broadcast_if_small
 from pricelens.plans.warehouse import Star
 from pricelens.sources.tables import RAW_FIELDS
 
@@ -30,7 +29,7 @@ def distinct_products_by_seller(star: Star, lg_k: int = HLL_LG_K) -> DataFrame:
                 .groupBy("seller_sk", month.alias("month_start"))
                 .agg(F.hll_sketch_agg(F.col("product_sk"), lg_k).alias("_sketch")))
     sellers = star.dim_seller.select("seller_sk", "product_seller")
-    return (sketches.join(broadcast_if_small(sellers), "seller_sk", "inner")
+    return (sketches.join(sellers, "seller_sk", "inner")
             .select("product_seller", "month_start",
                     F.hll_sketch_estimate("_sketch").cast("double").alias("approx_products")))
 
@@ -46,7 +45,7 @@ def latest_price_board(star: Star) -> DataFrame:
     names = star.dim_product.select("product_sk", "product_name")
     sellers = star.dim_seller.select("seller_sk", "product_seller")
     out = (latest.join(names, "product_sk", "left")
-           .join(broadcast_if_small(sellers), "seller_sk", "left"))
+           .join(sellers, "seller_sk", "left"))
     return out.select("product_sk", "product_name", "product_seller", "date_id", "time_id",
                       "product_current_price", "product_old_price",
                       "product_discount_percentage", "product_availability")
@@ -68,7 +67,7 @@ def feed_ingest_status(listings: DataFrame, silver: DataFrame, policy: DataFrame
     """Per feed and load: registered, raw rows, silver rows and a load status."""
     raw = listings.groupBy("feed", "load_id").agg(F.count(F.lit(1)).alias("raw_rows"))
     loaded = silver.groupBy("feed", "load_id").agg(F.count(F.lit(1)).alias("silver_rows"))
-    registered = broadcast_if_small(policy.select("feed").distinct().withColumn("registered", F.lit(True)))
+    registered = policy.select("feed").distinct().withColumn("registered", F.lit(True))
     out = (raw.join(loaded, ["feed", "load_id"], "left")
            .join(registered, "feed", "left"))
     silver_rows = F.coalesce(F.col("silver_rows"), F.lit(0)).cast("bigint")

@@ -302,12 +302,11 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     staged = sv.staged_listings(sv.listing_batch_load(inputs))
     target = new_output_path(spark, "warehouse")
     paths = write_star(staged, build_holiday_calendar(inputs.holiday_responses), target)
-    counts = [spark.read.parquet(path).select(F.lit(name).alias("table_name"))
-              for name, path in paths.items()]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_written"))
+    out = None
+    for name, path in paths.items():
+        rows = spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_written"))
+        out = rows if out is None else out.union(rows)
+    return out
 
 
 # ---------------------------------------------------------------- metrics
