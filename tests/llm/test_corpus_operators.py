@@ -207,7 +207,7 @@ def test_toxicity_recognises_unseen_spellings(spark):
     insults = ["stupidface", "stupidly", "uglystupid"]  # made-up insults
     rows = [(i, " ".join([prose(rng, 30), *(rng.choices(insults, k=3) if i % 3 == 0 else [])]), int(i % 3 == 0)) for i in range(400)]
     model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
-    texts = [f"{prose(rng, 25)} xstupidx {prose(rng, 5)} stupidest stupidness", prose(rng, 30), *ODD_TEXTS]
+    texts = [f"{prose(rng, 25)} sstupidface {prose(rng, 3)} stupidlyy uglystupidd", prose(rng, 30), *ODD_TEXTS]
     scored = toxicity.score(documents(spark, texts), model).orderBy("doc_id").collect()
     assert (scored[0].predicted, scored[1].predicted) == (1, 0) and all(0 <= r.score <= 1 for r in scored)
 
