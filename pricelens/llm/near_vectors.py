@@ -5,7 +5,9 @@ centre is coded per subspace. A vector probes every list that could hold a
 partner: for two vectors at distance r, the cell border between their lists is
 no further than r from either. Within a list, asymmetric distances come from
 one lookup table per query, and only codes within r plus their own coding error
-go on to the exact cosine. Both bounds are exact, so no link is lost; the
+go on to the exact cosine. A task returns, for each query, the number of
+partners and only the links that connect something new, so a dense group costs
+rows by its size, not by its pairs. Both bounds are exact, so no link is lost; the
 quantiser, fitted on a bounded sample, only decides how much work is saved.
 """
 
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.shared import connected_components, written
 
 BLOCK = 4096
+LINKS = "a long, b long, others long"
 
 
 @dataclass
@@ -78,6 +81,20 @@ def _units(vectors) -> np.ndarray:
     return matrix / np.sqrt((matrix**2).sum(1))[:, None]
 
 
+class _Forest:
+    """Which of ``size`` vectors are connected already, so that a dense group needs few links."""
+
+    def __init__(self, size: int):
+        self.tree = np.arange(size)
+
+    def join(self, partners: np.ndarray) -> np.ndarray:
+        """Connect the partners of one query; returns one of them from each tree joined."""
+        trees, first = np.unique(self.tree[partners], return_index=True)
+        if len(trees) > 1:
+            self.tree[np.isin(self.tree, trees)] = trees[0]
+        return partners[first]
+
+
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, lists: int = 64, sample_rows: int = 16_384) -> DataFrame:
     """Link vectors (vec_id, embedding, label) of one label with a cosine of at least ``min_cosine``.
 
@@ -94,8 +111,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, lists: int = 6
     classes = written(members.groupBy("label", "vector").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "vector-classes")
     links = _links(classes, min_cosine, lists, sample_rows)
-    both = links.union(links.select("b", "a"))
-    linked = both.join(classes.select(F.col("rep").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("others"))
+    linked = links.groupBy("a").agg(F.sum("others").alias("others"))
     classes = (classes.join(linked, F.col("rep") == F.col("a"), "left")
                .join(connected_components(links), F.col("rep") == F.col("node"), "left")
                .select("label", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
@@ -107,7 +123,10 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, lists: int = 6
 
 
 def _links(classes: DataFrame, min_cosine: float, lists: int, sample_rows: int) -> DataFrame:
-    """Links (a, b) between distinct vectors, each once."""
+    """Links (a, b) that connect every component of distinct vectors.
+
+    ``others`` sums, over the rows of ``a``, to the number of vectors linked with it.
+    """
     spark = classes.sparkSession
     found = []
     for size in [r[0] for r in classes.select(F.size("vector")).distinct().collect()]:
@@ -115,11 +134,11 @@ def _links(classes: DataFrame, min_cosine: float, lists: int, sample_rows: int)
         sample = [r[0] for r in same.orderBy(F.xxhash64("rep")).limit(sample_rows).select("vector").collect()]
         model = spark.sparkContext.broadcast(fit_quantiser(_units(sample), lists))
         found.append(_links_of_size(same, model, min_cosine))
-    empty = spark.createDataFrame([], "a long, b long")
+    empty = spark.createDataFrame([], LINKS)
     links = empty
     for part in found:
         links = links.union(part)
-    return written(links.distinct(), "vector-links")
+    return written(links, "vector-links")
 
 
 def _links_of_size(classes: DataFrame, model, min_cosine: float) -> DataFrame:
@@ -135,8 +154,8 @@ def _links_of_size(classes: DataFrame, model, min_cosine: float) -> DataFrame:
                 yield part.assign(list=lists, codes=list(codes.astype(np.int16)), missed=missed, query=False)
                 yield part.iloc[rows].assign(list=probed, codes=None, missed=0.0, query=True)
 
-    entries = written(classes.select("label", "rep", "vector").mapInPandas(
-        indexed, "label long, rep long, vector array<double>, list int, codes array<short>, missed double, query boolean"), "vector-index")
+    entries = written(classes.select("label", "rep", "copies", "vector").mapInPandas(
+        indexed, "label long, rep long, copies long, vector array<double>, list int, codes array<short>, missed double, query boolean"), "vector-index")
     # Long lists are cut into blocks on both sides, so that no task holds more than two blocks.
     blocks = entries.groupBy("label", "list").agg(F.expr(f"int(ceil(count_if(not query) / {BLOCK}))").alias("base_blocks"),
                                                   F.expr(f"int(ceil(count_if(query) / {BLOCK}))").alias("query_blocks")).where("base_blocks > 0")
@@ -149,19 +168,23 @@ def _links_of_size(classes: DataFrame, model, min_cosine: float) -> DataFrame:
     def compared(key, rows: pd.DataFrame) -> pd.DataFrame:
         base, asked = rows[~rows["query"]], rows[rows["query"]]
         if base.empty or asked.empty:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+            return pd.DataFrame({"a": [], "b": [], "others": []}, dtype="int64")
         quantiser, units, queries = model.value, _units(base["vector"]), _units(asked["vector"])
         codes, limit = np.stack(base["codes"]), (radius + base["missed"].to_numpy()) ** 2
         rest = (queries - quantiser.centres[key[1]]).reshape(len(queries), len(quantiser.books), -1)
-        pairs = []
+        reps, copies, asking = base["rep"].to_numpy(), base["copies"].to_numpy(), asked["rep"].to_numpy()
+        forest = _Forest(len(base))
+        found = []
         for start in range(0, len(queries), 256):
             tables = [_distances(rest[start:start + 256, i], book) for i, book in enumerate(quantiser.books)]
             far = sum(table[:, codes[:, i]] for i, table in enumerate(tables))
             q, b = np.nonzero(far <= limit + 1e-9)
-            near = np.einsum("ij,ij->i", queries[start + q], units[b]) >= min_cosine
-            pairs.append(np.stack([asked["rep"].to_numpy()[start + q[near]], base["rep"].to_numpy()[b[near]]], 1))
-        pairs = np.concatenate(pairs)
-        pairs = pairs[pairs[:, 0] < pairs[:, 1]]
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return dealt.groupBy("label", "list", "base_block", "query_block").applyInPandas(compared, "a long, b long")
+            near = (np.einsum("ij,ij->i", queries[start + q], units[b]) >= min_cosine) & (asking[start + q] != reps[b])
+            q, b = q[near], b[near]
+            for row, partners in zip(np.unique(q), np.split(b, np.flatnonzero(np.diff(q)) + 1)):
+                joined = forest.join(partners)
+                found += [(asking[start + row], reps[b], 0) for b in joined[1:]]
+                found.append((asking[start + row], reps[joined[0]], copies[partners].sum()))
+        return pd.DataFrame(found, columns=["a", "b", "others"], dtype="int64")
+
+    return dealt.groupBy("label", "list", "base_block", "query_block").applyInPandas(compared, LINKS)
