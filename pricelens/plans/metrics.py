@@ -16,11 +16,13 @@ row per fact.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.calendar import date_from_id
-from pricelens.plans.warehouse import Star, time_spine
+from pricelens.plans.warehouse import SPINE_DAYS, SPINE_START, Star, time_spine
 
 MEASURES = ["avg_product_price", "max_product_price", "min_product_price", "sum_of_discounts",
             "avg_discount_percentage", "total_products_listed", "fact_rows"]
@@ -114,15 +116,28 @@ def metrics(star: Star, group_by: list[str] | None = None, grain: str | None = N
     return result.select(*out_keys, *measures)
 
 
+def _observed_days(star: Star) -> DataFrame:
+    """Days of the spine between the first and last fact day, as ``date_day``."""
+    ends = star.fact_product.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
+    days = ends.select(F.explode(F.sequence(date_from_id(F.col("lo")), date_from_id(F.col("hi")))).alias("date_day"))
+    return days.join(time_spine(star.fact_product.sparkSession), "date_day")
+
+
+def _along(periods: DataFrame, values: DataFrame, period: str) -> DataFrame:
+    """One row per period; those without facts have NULL measures and no rows."""
+    out = periods.join(values.withColumnRenamed("period_start", period), period, "left")
+    return out.select(period, *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
+                                if m == "fact_rows" else F.col(m) for m in MEASURES])
+
+
 def metrics_by_day(star: Star) -> DataFrame:
     """Daily metrics on the day spine between the first and last fact day."""
-    daily = metrics(star, grain="day").withColumnRenamed("period_start", "date_day")
-    lo, hi = daily.agg(F.min("date_day"), F.max("date_day")).first()
-    spine = time_spine(star.fact_product.sparkSession)
-    if lo is None:
-        spine = spine.limit(0)
-    else:
-        spine = spine.filter(F.col("date_day").between(F.lit(lo), F.lit(hi)))
-    out = spine.join(daily, "date_day", "left")
-    return out.select("date_day", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m)
-                                    if m == "fact_rows" else F.col(m) for m in MEASURES])
+    return _along(_observed_days(star), metrics(star, grain="day"), "date_day")
+
+
+def metrics_by_week(star: Star) -> DataFrame:
+    """Weekly metrics (from Monday) over the days of the spine, weeks without facts included."""
+    weeks = _observed_days(star).select(F.to_date(F.trunc("date_day", "week")).alias("week_start")).distinct()
+    day_number = F.datediff(date_from_id(F.col("date_id")), F.lit(SPINE_START).cast("date"))
+    on_spine = replace(star, fact_product=star.fact_product.filter(day_number.between(0, SPINE_DAYS - 1)))
+    return _along(weeks, metrics(on_spine, grain="week"), "week_start")

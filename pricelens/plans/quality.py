@@ -81,56 +81,93 @@ def _column_counts(tables: dict[str, DataFrame],
     return out.select("table_name", "column_name", F.col("violations").cast("bigint"))
 
 
+SILVER_LIKE = ("silver", "staged_listings")
+
+
+def _not_null(name: str, df: DataFrame) -> dict[str, Column]:
+    exempt = NOT_NULL_EXEMPT | (SILVER_NOT_NULL_EXEMPT if name in SILVER_LIKE else set())
+    return {c: F.col(c).isNull() for c in df.columns if c not in exempt}
+
+
+def _accepted_values(name: str, df: DataFrame) -> dict[str, Column]:
+    return {c: F.col(c).isNotNull() & ~F.col(c).isin(*vals)
+            for c, vals in ACCEPTED_VALUES.items() if c in df.columns}
+
+
+def _boolean_values(name: str, df: DataFrame) -> dict[str, Column]:
+    return {c: F.col(c).isNotNull() & ~F.col(c).cast("string").isin(*BOOLEAN_SPELLINGS)
+            for c in FLAG_COLUMNS if c in df.columns}
+
+
+def _ranges(name: str, df: DataFrame, silver_years: tuple[int, int] = (2026, 2027),
+            dim_date_years: tuple[int, int] = (2024, 2030)) -> dict[str, Column]:
+    bounds = dict(RANGES)
+    if name in SILVER_LIKE:
+        bounds["year"] = silver_years
+    elif name == "dim_date":
+        bounds["year"] = dim_date_years
+    return {c: F.coalesce(~F.col(c).between(lo, hi), F.lit(False))
+            for c, (lo, hi) in bounds.items() if c in df.columns}
+
+
+def _nonempty_strings(name: str, df: DataFrame) -> dict[str, Column]:
+    cols = NON_EMPTY + (["product_sk"] if name == "dim_product" else [])
+    return {c: F.col(c).isNull() | (F.trim(F.col(c)) == "") for c in cols if c in df.columns}
+
+
+def _nonnegative_values(name: str, df: DataFrame) -> dict[str, Column]:
+    return {c: F.coalesce(F.col(c) < 0, F.lit(False)) for c in NON_NEGATIVE if c in df.columns}
+
+
+COLUMN_TESTS = {"not_null": _not_null, "accepted_values": _accepted_values,
+                "boolean_values": _boolean_values, "ranges": _ranges,
+                "nonempty_strings": _nonempty_strings, "nonnegative_values": _nonnegative_values}
+
+
 def not_null_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    def checks(name, df):
-        exempt = NOT_NULL_EXEMPT | (SILVER_NOT_NULL_EXEMPT if name == "silver" else set())
-        return {c: F.col(c).isNull() for c in df.columns if c not in exempt}
-    return _column_counts(tables, checks)
+    return _column_counts(tables, _not_null)
 
 
 def accepted_value_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    def checks(name, df):
-        return {c: F.col(c).isNotNull() & ~F.col(c).isin(*vals)
-                for c, vals in ACCEPTED_VALUES.items() if c in df.columns}
-    return _column_counts(tables, checks)
+    return _column_counts(tables, _accepted_values)
 
 
 def boolean_value_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    def checks(name, df):
-        return {c: F.col(c).isNotNull() & ~F.col(c).cast("string").isin(*BOOLEAN_SPELLINGS)
-                for c in FLAG_COLUMNS if c in df.columns}
-    return _column_counts(tables, checks)
+    return _column_counts(tables, _boolean_values)
 
 
-def range_counts(tables: dict[str, DataFrame], silver_years: tuple[int, int] = (2026, 2027),
-                 dim_date_years: tuple[int, int] = (2024, 2030)) -> DataFrame:
-    def checks(name, df):
-        bounds = dict(RANGES)
-        if name == "silver":
-            bounds["year"] = silver_years
-        elif name == "dim_date":
-            bounds["year"] = dim_date_years
-        return {c: F.coalesce(~F.col(c).between(lo, hi), F.lit(False))
-                for c, (lo, hi) in bounds.items() if c in df.columns}
-    return _column_counts(tables, checks)
+def range_counts(tables: dict[str, DataFrame], **years: tuple[int, int]) -> DataFrame:
+    """``silver_years`` and ``dim_date_years`` may replace the allowed years."""
+    return _column_counts(tables, lambda name, df: _ranges(name, df, **years))
 
 
 def non_empty_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    def checks(name, df):
-        cols = NON_EMPTY + (["product_sk"] if name == "dim_product" else [])
-        return {c: F.col(c).isNull() | (F.trim(F.col(c)) == "") for c in cols if c in df.columns}
-    return _column_counts(tables, checks)
+    return _column_counts(tables, _nonempty_strings)
 
 
 def non_negative_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    def checks(name, df):
-        return {c: F.coalesce(F.col(c) < 0, F.lit(False)) for c in NON_NEGATIVE if c in df.columns}
-    return _column_counts(tables, checks)
+    return _column_counts(tables, _nonnegative_values)
+
+
+def staged_quality_by_seller(staged: DataFrame) -> DataFrame:
+    """Per seller, test and column: products with a failing staged row, beside all its products.
+
+    Rows are reduced to distinct products before they are counted, so a hot
+    seller or product is combined map-side.
+    """
+    failures = [F.when(failed, F.struct(F.lit(test).alias("test_name"), F.lit(c).alias("column_name")))
+                for test, rule in COLUMN_TESTS.items() for c, failed in rule("staged_listings", staged).items()]
+    failing = (staged.select("product_seller", "product_url", F.explode(F.array_compact(F.array(*failures))).alias("f"))
+               .select("product_seller", "product_url", "f.*").distinct()
+               .groupBy("product_seller", "test_name", "column_name").agg(F.count("*").alias("failing_products")))
+    products = (staged.select("product_seller", "product_url").distinct()
+                .groupBy("product_seller").agg(F.count("*").alias("products")))
+    return failing.join(products, "product_seller")
 
 
 def url_format_counts(tables: dict[str, DataFrame]) -> DataFrame:
     def checks(name, df):
-        if name not in ("silver", "dim_product"):
+        if name not in (*SILVER_LIKE, "dim_product"):
             return {}
         u = F.col("product_url")
         return {"product_url": u.isNotNull() & ~(u.startswith("http://") | u.startswith("https://"))}
@@ -264,7 +301,7 @@ def fact_reconciliation(source: DataFrame, fact: DataFrame) -> DataFrame:
 
 def quality_suite(silver: DataFrame, star: Star, as_of: dt.date = cal.AS_OF.date()) -> DataFrame:
     """Every column test and data assertion; one row per check with its failure count."""
-    tables = checked_tables(silver, star)
+    tables = {**checked_tables(silver, star), "staged_listings": star.staged}
     column_checks = {
         "not_null": not_null_counts(tables),
         "accepted_values": accepted_value_counts(tables),
@@ -302,8 +339,10 @@ def quality_suite(silver: DataFrame, star: Star, as_of: dt.date = cal.AS_OF.date
     parts.append(fresh.select(F.lit("freshness").alias("check_name"), F.lit("silver").alias("table_name"),
                               F.lit("date").alias("column_name"),
                               F.when(F.col("status") == "error", 1).otherwise(0).cast("bigint")
-                              .alias("failures")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("status", F.when(F.col("failures") > 0, F.lit("fail")).otherwise(F.lit("pass")))
+                              .alias("failures"),
+                              F.when(F.col("status") == "warn", F.lit("warn")).alias("status")))
+    out = parts[-1]
+    for p in parts[:-1]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out.select("check_name", "table_name", "column_name", "failures",
+                      F.coalesce("status", F.when(F.col("failures") > 0, F.lit("fail")).otherwise(F.lit("pass"))).alias("status"))

@@ -124,30 +124,40 @@ def build_star(staged: DataFrame, holidays: DataFrame) -> Star:
                 fact_product(staged, dates, times))
 
 
-def time_spine(spark, start: str = "2024-01-01", days: int = 3650) -> DataFrame:
+SPINE_START, SPINE_DAYS = "2024-01-01", 3650
+
+
+def time_spine(spark, start: str = SPINE_START, days: int = SPINE_DAYS) -> DataFrame:
     """Consecutive days that time-based metrics align to."""
     return spark.range(days).select(
         F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("date_day"))
 
 
-def write_star(staged: DataFrame, holidays: DataFrame, folder: str) -> dict[str, str]:
-    """Writes the six tables as full rebuilds under ``folder``; returns their paths.
+def write_star(staged: DataFrame, holidays: DataFrame, folder: str) -> Star:
+    """Writes the six tables as a full build under the new ``folder``; returns them read back.
 
     The staged table is written first, range-clustered by product name and
     seller (scrape date and time split a hot product across files), and the
     dimensions and the fact are built from the written copy, so the silver plan
-    runs once. The fact is written after its dimensions, partitioned by
-    ``date_id``.
+    runs once. The fact is written after its dimensions, sorted by date and
+    time, so that a filter on dates skips most row groups.
     """
-    paths = {name: f"{folder.rstrip('/')}/{name}" for name in TABLES}
-    (staged
-     .repartitionByRange("product_name", "product_seller", "date_id", "time_id")
-     .sortWithinPartitions("product_name", "product_seller")
-     .write.mode("overwrite").parquet(paths["staged_listings"]))
-    star = build_star(staged.sparkSession.read.parquet(paths["staged_listings"]), holidays)
-    for name in ["dim_product", "dim_seller", "dim_date", "dim_time"]:
-        star.tables()[name].write.mode("overwrite").parquet(paths[name])
-    (star.fact_product
-     .repartitionByRange("date_id", "time_id")
-     .write.mode("overwrite").partitionBy("date_id").parquet(paths["fact_product"]))
-    return paths
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    staged = stored("staged_listings", staged
+                    .repartitionByRange("product_name", "product_seller", "date_id", "time_id")
+                    .sortWithinPartitions("product_name", "product_seller"))
+    dates = stored("dim_date", dim_date(staged, holidays))
+    times = stored("dim_time", dim_time(staged))
+    products, sellers = stored("dim_product", dim_product(staged)), stored("dim_seller", dim_seller(staged))
+    fact = fact_product(staged, dates, times).repartitionByRange("date_id", "time_id")
+    fact = fact.sortWithinPartitions("date_id", "time_id")
+    return Star(staged, products, sellers, dates, times, stored("fact_product", fact))
+
+
+def read_star(spark, folder: str) -> Star:
+    """The tables of a finished build."""
+    return Star(*[spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in TABLES])

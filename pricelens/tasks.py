@@ -29,8 +29,10 @@ from pricelens.plans import metrics as mx
 from pricelens.plans import quality as qa
 from pricelens.plans import reports as rp
 from pricelens.plans import silver as sv
-from pricelens.plans.warehouse import Star, build_star, write_star
-from pricelens.session import new_output_path, shared_folder
+from pricelens.plans import price_history as ph
+from pricelens.plans.silver_table import store_silver, stored_loads
+from pricelens.plans.warehouse import Star, build_star, read_star, write_star
+from pricelens.session import new_output_path, written
 from pricelens.sources.messages import MESSAGE_SCHEMA, bronze_rows, decode_messages
 from pricelens.streaming import listings as st
 from pricelens.sources.holidays import holiday_calendar as build_holiday_calendar
@@ -252,21 +254,20 @@ def staged_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silver_and_star(spark: SparkSession, folder: str) -> tuple[DataFrame, Star]:
-    """Silver and the star built from it, with lineage cut by reliable checkpoints.
+    """Silver as a written table and the star derived from it."""
+    silver = written(listing_batch_load(spark, folder), "silver")
+    return silver, _derived(spark, folder, silver)
 
-    Silver feeds the staged table and several checks, and the staged table
-    feeds all four dimensions and the fact, so both are checkpointed to the
-    shared folder once instead of being recomputed by every consumer.
-    """
-    shared_folder(spark)
-    inputs = _inputs(spark, folder)
-    silver = sv.listing_batch_load(inputs).checkpoint()
-    staged = sv.staged_listings(silver).checkpoint()
-    return silver, build_star(staged, build_holiday_calendar(inputs.holiday_responses))
+
+def _derived(spark: SparkSession, folder: str, silver: DataFrame) -> Star:
+    """The star over a written staged table; each consumer derives only the tables it reads."""
+    return build_star(written(sv.staged_listings(silver), "staged"), holiday_calendar(spark, folder))
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
-    return _silver_and_star(spark, folder)[1]
+    """The star of a finished build if ``spark.pricelens.warehouse`` names its folder, else one derived anew."""
+    finished = spark.conf.get("spark.pricelens.warehouse", None)
+    return read_star(spark, finished) if finished else _derived(spark, folder, listing_batch_load(spark, folder))
 
 
 # ---------------------------------------------------------------- star schema
@@ -298,17 +299,27 @@ def fact_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the staged table, four dimensions and the fact; reports their row counts."""
-    inputs = _inputs(spark, folder)
-    staged = sv.staged_listings(sv.listing_batch_load(inputs))
-    target = new_output_path(spark, "warehouse")
-    paths = write_star(staged, build_holiday_calendar(inputs.holiday_responses), target)
+    star = write_star(staged_listings(spark, folder), holiday_calendar(spark, folder),
+                      new_output_path(spark, "warehouse"))
     out = None
-    for name, path in paths.items():
-        rows = spark.read.parquet(path).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_written"))
+    for name, table in star.tables().items():
+        rows = table.agg(F.count("*").alias("rows_written")).select(F.lit(name).alias("table_name"), "rows_written")
         out = rows if out is None else out.union(rows)
     return out
 
 
+def silver_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores silver as a new table of all earlier loads, appends the newest load, and reports each load."""
+    silver = listing_batch_load(spark, folder)
+    newest = F.lit(read_table(spark, folder, "listings").agg(F.max("load_id")).first()[0])
+    path = new_output_path(spark, "silver_table")
+    store_silver(silver.filter(F.col("load_id") < newest), path)
+    store_silver(silver.filter(F.col("load_id") == newest), path, append=True)
+    mode = F.when(F.col("load_id") == newest, F.lit("append")).otherwise(F.lit("overwrite"))
+    return stored_loads(spark.read.parquet(path)).select(
+        "load_id", mode.alias("write_mode"), "rows_stored", "first_date", "last_date")
+
+
 # ---------------------------------------------------------------- metrics
 
 def metric_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,6 +347,11 @@ def metrics_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return mx.metrics_by_day(_star(spark, folder))
 
 
+def metrics_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly metrics along the day spine, weeks without facts included."""
+    return mx.metrics_by_week(_star(spark, folder))
+
+
 def metrics_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly metrics."""
     out = mx.metrics(_star(spark, folder), grain="month")
@@ -376,6 +392,28 @@ def latest_price_board(spark: SparkSession, folder: str) -> DataFrame:
     return rp.latest_price_board(_star(spark, folder))
 
 
+# ---------------------------------------------------------------- price history
+
+def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a product's price moved against its previous observation."""
+    return ph.price_change_events(_star(spark, folder))
+
+
+def unfounded_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Advertised discounts no cheaper than the product was in the 30 days before."""
+    return ph.unfounded_discounts(_star(spark, folder))
+
+
+def category_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly like-for-like price index of every category."""
+    return ph.category_price_index(_star(spark, folder))
+
+
+def cross_seller_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Products offered by several sellers, with the cheapest seller and the price spread."""
+    return ph.cross_seller_price_comparison(_star(spark, folder))
+
+
 # ---------------------------------------------------------------- checks
 
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -464,6 +502,11 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return qa.fact_reconciliation(silver, star.fact_product)
 
 
+def staged_quality_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers whose staged products fail the declared column tests."""
+    return qa.staged_quality_by_seller(_star(spark, folder).staged)
+
+
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Every column test and data assertion with its failure count and status."""
     silver, star = _silver_and_star(spark, folder)
@@ -489,9 +532,8 @@ def feed_ingest_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per feed after reading, after deduplication and after staging."""
-    inputs = _inputs(spark, folder)
-    silver = sv.listing_batch_load(inputs)
-    return rp.stage_row_counts(inputs.listings, silver, sv.staged_listings(silver))
+    silver = written(listing_batch_load(spark, folder), "silver")
+    return rp.stage_row_counts(read_table(spark, folder, "listings"), silver, sv.staged_listings(silver))
 
 
 def raw_listing_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -554,6 +596,16 @@ def impute_from_cache(spark: SparkSession, folder: str) -> DataFrame:
                      *[F.col(f"filled_{t}").alias(t) for t in im.TARGETS])
 
 
+def imputation_first_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing with missing targets filled from the predictors' replies, which start the cache."""
+    answers = predictor_cascade_merge(spark, folder).select("input_key", "predicted_value", "target")
+    path = new_output_path(spark, "prediction_cache")
+    pr.append_to_cache(answers, path)
+    cache = spark.read.schema(answers.schema).parquet(path)
+    df = im.fill_from_lookup(_labelled(_inputs(spark, folder)), im.cache_lookup_table(cache), CASCADE_COLUMNS)
+    return df.select("feed", "load_id", "title", *[F.col(f"filled_{t}").alias(t) for t in im.TARGETS])
+
+
 def predictor_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Unseen keys batched into requests of at most 50 keys of one target."""
     unseen = _unseen(_inputs(spark, folder)).select("target", "cache_key", "title")
