@@ -54,6 +54,11 @@ def parsed_utc(raw: Column) -> Column:
 EPOCH = "1970-01-01 00:00:00"
 
 
+def utc_of(instant: Column) -> Column:
+    """A timestamp's UTC wall time, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(EPOCH).cast("timestamp_ntz"))
+
+
 def utc_to_local(utc: Column, zone: str = LOCAL_ZONE) -> Column:
     """Local wall time of a UTC ``timestamp_ntz``, by the time-zone database.
 
@@ -68,10 +73,13 @@ def utc_to_local(utc: Column, zone: str = LOCAL_ZONE) -> Column:
     return F.timestamp_add("MICROSECOND", offset, utc)
 
 
-def event_local(raw: Column, as_of: dt.datetime = AS_OF, zone: str = LOCAL_ZONE) -> Column:
-    """Scrape time as local wall time; missing, unreadable or future times become as-of."""
+def event_local(raw: Column, as_of: dt.datetime | Column = AS_OF, zone: str = LOCAL_ZONE) -> Column:
+    """Scrape time as local wall time; missing, unreadable or future times become as-of.
+
+    ``as_of`` may be a column of UTC wall times, for rows with an instant of their own.
+    """
     utc = parsed_utc(raw)
-    cap = as_of_literal(as_of)
+    cap = as_of if isinstance(as_of, Column) else as_of_literal(as_of)
     fixed = F.when(utc.isNull() | (utc > cap), cap).otherwise(utc)
     return utc_to_local(fixed, zone)
 

@@ -35,6 +35,7 @@ from pricelens.plans.warehouse import Star, build_star, read_star, write_star
 from pricelens.session import new_output_path, written
 from pricelens.sources.messages import MESSAGE_SCHEMA, bronze_rows, decode_messages
 from pricelens.streaming import listings as st
+from pricelens.streaming.price_board import read_price_board, run_price_board
 from pricelens.sources.holidays import holiday_calendar as build_holiday_calendar
 from pricelens.sources.tables import RAW_FIELDS, Inputs, read_table
 
@@ -746,6 +747,14 @@ def listing_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/silver")
 
 
+def live_price_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the stored messages into the current price and stock state of every product."""
+    base = _stream_folder(spark, "price_board")
+    run_price_board(st.read_message_stream(spark, _messages_glob(folder)), read_table(spark, folder, "feed_policy"),
+                    f"{base}/versions", f"{base}/checkpoint")
+    return read_price_board(spark, f"{base}/versions")
+
+
 # ---------------------------------------------------------------- model training
 
 def category_model_training(spark: SparkSession, folder: str) -> DataFrame:
