@@ -1,13 +1,14 @@
 """Near-duplicate vectors by product quantisation with inverted lists.
 
 Unit vectors are dealt to coarse lists; what remains after subtracting a list's
-centre is coded per subspace. A vector probes every list that could hold a
-partner: for two vectors at distance r, the cell border between their lists is
-no further than r from either. Within a list, asymmetric distances come from
-one lookup table per query, and only codes within r plus their own coding error
-go on to the exact cosine. A task returns, for each query, the number of
-partners and only the links that connect something new, so a dense group costs
-rows by its size, not by its pairs. Both bounds are exact, so no link is lost; the
+centre is coded per subspace. A vector probes its own list and every later one
+that could hold a partner: for two vectors at distance r, the cell border between
+their lists is no further than r from either, so each pair meets exactly once.
+Within a list, asymmetric distances come from one lookup table per query, and
+only codes within r plus their own coding error go on to the exact cosine. A task
+returns, for each vector, the number of partners and only the links that connect
+something new, so a dense group costs rows by its size, not by its pairs. Both
+bounds are exact, so no link is lost; the
 quantiser, fitted on a bounded sample, only decides how much work is saved.
 """
 
@@ -107,7 +108,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, lists: int = 6
     vectors = vectors.select("vec_id", "embedding", "label")
     usable = F.expr("""label is not null and size(embedding) > 0 and forall(embedding,
         x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)""")
-    members = vectors.where(usable).withColumn("vector", F.expr("transform(embedding, x -> double(x) + 0.0D)"))
+    # Adding zero makes -0 equal 0; components keep their type, so that floats stay small.
+    members = vectors.where(usable).withColumn("vector", F.expr("transform(embedding, x -> x + float(0))"))
     classes = written(members.groupBy("label", "vector").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "vector-classes")
     links = _links(classes, min_cosine, lists, sample_rows)
@@ -125,7 +127,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.98, lists: int = 6
 def _links(classes: DataFrame, min_cosine: float, lists: int, sample_rows: int) -> DataFrame:
     """Links (a, b) that connect every component of distinct vectors.
 
-    ``others`` sums, over the rows of ``a``, to the number of vectors linked with it.
+    ``others`` sums, over the rows of ``a``, to the number of vectors linked with it;
+    a row may carry a count alone, with ``b`` the same as ``a``.
     """
     spark = classes.sparkSession
     found = []
@@ -150,12 +153,15 @@ def _links_of_size(classes: DataFrame, model, min_cosine: float) -> DataFrame:
                 part = batch.iloc[start:start + BLOCK].reset_index(drop=True)
                 units = _units(part["vector"])
                 lists, codes, missed = model.value.encode(units)
-                rows, probed = np.nonzero(model.value.probes(units, radius))
-                yield part.assign(list=lists, codes=list(codes.astype(np.int16)), missed=missed, query=False)
-                yield part.iloc[rows].assign(list=probed, codes=None, missed=0.0, query=True)
-
-    entries = written(classes.select("label", "rep", "copies", "vector").mapInPandas(
-        indexed, "label long, rep long, copies long, vector array<double>, list int, codes array<short>, missed double, query boolean"), "vector-index")
+                later = np.arange(len(model.value.centres)) >= lists[:, None]
+                rows, probed = np.nonzero(model.value.probes(units, radius) & later)
+                yield part.assign(list=lists, codes=list(codes.astype(np.int16)), missed=missed, query=False, home=True)
+                yield part.iloc[rows].assign(list=probed, codes=None, missed=0.0, query=True, home=probed == lists[rows])
+
+    members = classes.select("label", "rep", "copies", "vector")
+    columns = ", ".join(f"{name} {kind}" for name, kind in members.dtypes)
+    entries = written(members.mapInPandas(
+        indexed, f"{columns}, list int, codes array<short>, missed double, query boolean, home boolean"), "vector-index")
     # Long lists are cut into blocks on both sides, so that no task holds more than two blocks.
     blocks = entries.groupBy("label", "list").agg(F.expr(f"int(ceil(count_if(not query) / {BLOCK}))").alias("base_blocks"),
                                                   F.expr(f"int(ceil(count_if(query) / {BLOCK}))").alias("query_blocks")).where("base_blocks > 0")
@@ -172,19 +178,25 @@ def _links_of_size(classes: DataFrame, model, min_cosine: float) -> DataFrame:
         quantiser, units, queries = model.value, _units(base["vector"]), _units(asked["vector"])
         codes, limit = np.stack(base["codes"]), (radius + base["missed"].to_numpy()) ** 2
         rest = (queries - quantiser.centres[key[1]]).reshape(len(queries), len(quantiser.books), -1)
-        reps, copies, asking = base["rep"].to_numpy(), base["copies"].to_numpy(), asked["rep"].to_numpy()
+        reps, copies = base["rep"].to_numpy(), base["copies"].to_numpy()
+        asking, asking_copies, home = asked["rep"].to_numpy(), asked["copies"].to_numpy(), asked["home"].to_numpy(bool)
+        answered = np.zeros(len(base), np.int64)
         forest = _Forest(len(base))
         found = []
         for start in range(0, len(queries), 256):
             tables = [_distances(rest[start:start + 256, i], book) for i, book in enumerate(quantiser.books)]
             far = sum(table[:, codes[:, i]] for i, table in enumerate(tables))
             q, b = np.nonzero(far <= limit + 1e-9)
-            near = (np.einsum("ij,ij->i", queries[start + q], units[b]) >= min_cosine) & (asking[start + q] != reps[b])
+            once = ~home[start + q] | (asking[start + q] < reps[b])
+            q, b = q[once], b[once]
+            near = np.einsum("ij,ij->i", queries[start + q], units[b]) >= min_cosine
             q, b = q[near], b[near]
+            np.add.at(answered, b, asking_copies[start + q])
             for row, partners in zip(np.unique(q), np.split(b, np.flatnonzero(np.diff(q)) + 1)):
                 joined = forest.join(partners)
                 found += [(asking[start + row], reps[b], 0) for b in joined[1:]]
                 found.append((asking[start + row], reps[joined[0]], copies[partners].sum()))
+        found += [(reps[b], reps[b], answered[b]) for b in np.flatnonzero(answered)]
         return pd.DataFrame(found, columns=["a", "b", "others"], dtype="int64")
 
     return dealt.groupBy("label", "list", "base_block", "query_block").applyInPandas(compared, LINKS)
