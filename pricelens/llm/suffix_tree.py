@@ -1,11 +1,17 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree predicts each next symbol from up to two symbols before it. The most
-frequent words are symbols of their own; all others are grouped by their last
-two bytes, and a word's share of its group completes its probability. A longer
-context becomes a state only if what follows it diverges enough from what
-follows its suffix. Its distribution is smoothed with that of the suffix, and
-the longest state that fits scores a word.
+The tree predicts each word from the words before it. Contexts grow one word at
+a time, for as long as any passes the test: a context becomes a state only if
+the one without its first word is a state, and if what follows it diverges
+enough from what follows that one. The longest state that fits predicts.
+
+A state predicts a follower x seen n times as (n - 1 + kinds * shorter(x)) / total,
+where kinds is its number of different followers and ``shorter`` the prediction of
+the state without the first word. The logarithm of a prediction is therefore a sum
+of one weight per sequence of words that ends there, and a text's score the sum
+of the weights of all sequences in it. Sequences, contexts and weights are tables
+that grow with the training texts; only those of frequent sequences are sent to
+the executors.
 
 Statistics cover every training text. A baseline that counts single words with
 add-one smoothing is scored beside the tree; both treat all words that training
@@ -17,7 +23,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -27,13 +32,15 @@ from xxhash import xxh3_64_intdigest
 
 from pricelens.llm.shared import WordMemo, ascii_words, written
 
-# The end of a text counts as a token; no word can hold this byte.
+# The end of a text counts as a token, its start only as context; no word can hold these bytes.
 END = b"\n"
-SYMBOLS = 128
-GROUPS = 64
-START = SYMBOLS - 1
+START = b"\n\n"
 COUNTED_TOGETHER = 300_000
+READ_TOGETHER = 1_500_000
 UNSEEN_DISCOUNT = 0.75
+# Sequences of words are hashed as polynomials in this number.
+BASE = np.int64(0x2545F4914F6CDD1D)
+FILTER_WORDS = 2**21
 
 
 def _hash(word: bytes) -> int:
@@ -42,20 +49,13 @@ def _hash(word: bytes) -> int:
 
 @dataclass
 class SuffixTree:
-    """``states`` leads from the last two symbols to a row of ``chances`` (log10 per next symbol)."""
+    """``weights`` has (hash, count, weight) for states and the sequences they predict, of up to ``longest`` words."""
 
-    frequent: dict[int, int]
-    states: np.ndarray
-    chances: np.ndarray
-    group_sizes: np.ndarray
+    weights: DataFrame | None
+    longest: int
     unseen: float
 
 
-def _symbol(word: bytes, frequent: dict[int, int]) -> int:
-    found = frequent.get(_hash(word))
-    return crc32(word[-2:]) % GROUPS if found is None else found
-
-
 def word_counts(documents: DataFrame) -> DataFrame:
     """How often each word occurs in all texts, ends of texts included, as (hash, count)."""
     def rows(counts: Counter) -> pd.DataFrame:
@@ -76,56 +76,108 @@ def word_counts(documents: DataFrame) -> DataFrame:
             .groupBy("hash").agg(F.sum("count").alias("count")))
 
 
-def grow(documents: DataFrame, words: DataFrame, min_gain: float = 20.0) -> SuffixTree:
-    """Build the tree from the texts of ``documents`` and their ``word_counts``.
+def _read(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Ids of several texts, the hashes of all their words in turn, and each word's place in its text."""
+    hashes = WordMemo(_hash)
+    ids, texts, size = [], [], 0
 
-    A context of two symbols is a state if predicting with it instead of its
-    last symbol alone gains at least ``min_gain`` nats over all training texts.
-    """
-    top = words.orderBy(F.desc("count"), "hash").limit(SYMBOLS - GROUPS - 1).collect()
-    frequent = {r["hash"]: GROUPS + i for i, r in enumerate(top)}
+    def joined() -> tuple[list, np.ndarray, np.ndarray]:
+        return ids, np.concatenate(texts), np.concatenate([np.arange(len(t)) for t in texts])
+
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            tokens = [START, *ascii_words(text), END]
+            ids.append(doc_id)
+            texts.append(np.fromiter(map(hashes.__getitem__, tokens), np.int64, len(tokens)))
+            size += len(tokens)
+            if size > READ_TOGETHER:
+                yield joined()
+                ids, texts, size = [], [], 0
+    if ids:
+        yield joined()
 
-    def followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        symbols = WordMemo(lambda word: _symbol(word, frequent))
-        total = np.zeros(SYMBOLS**3, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                tokens = ascii_words(text) + [END]
-                found = np.fromiter(map(symbols.__getitem__, tokens), np.int64, len(tokens))
-                keys, n = np.unique(_contexts(found) * SYMBOLS + found, return_counts=True)
-                total[keys] += n
-        keys = np.flatnonzero(total)
-        yield pd.DataFrame({"key": keys, "n": total[keys]})
-
-    counts = documents.select("text").mapInPandas(followed, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    longest = np.zeros(SYMBOLS**3)
-    longest[counts["key"].to_numpy()] = counts["n"].to_numpy()
-    totals = words.agg(F.sum("count").alias("tokens"), F.count("*").alias("kinds")).first()
-    unseen = UNSEEN_DISCOUNT * totals["kinds"] / totals["tokens"] if totals["tokens"] else 0.5
-    return _smoothed(longest.reshape(SYMBOLS, SYMBOLS, SYMBOLS), frequent, min_gain, min(unseen, 0.5))
 
+def _longer(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of the sequences that end at each word, one word longer than ``sequences``."""
+    return np.concatenate([words[:1], sequences[:-1] * BASE + words[1:]])
 
-def _contexts(symbols: np.ndarray) -> np.ndarray:
-    """The two symbols before each position as one number."""
-    before = np.concatenate([[START, START], symbols[:-1]])
-    return before[:-1] * SYMBOLS + before[1:]
 
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that tells most hashes outside ``hashes`` (column hash) apart."""
+    rows = (hashes.groupBy(F.expr(f"shiftright(hash, 6) & {FILTER_WORDS - 1}").alias("at"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits")).toArrow())
+    bits = np.zeros(FILTER_WORDS, np.int64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return bits
 
-def _smoothed(counts: np.ndarray, frequent: dict[int, int], min_gain: float, unseen: float) -> SuffixTree:
-    def mixed(n: np.ndarray, suffix: np.ndarray) -> np.ndarray:
-        """A context leaves its suffix a share that grows with the number of different followers."""
-        kinds = np.maximum((n > 0).sum(-1, keepdims=True), 1)
-        return (n + kinds * suffix) / (n.sum(-1, keepdims=True) + kinds)
 
-    root = mixed(counts.sum((0, 1)), np.full(SYMBOLS, 1 / SYMBOLS))
-    single = mixed(counts.sum(0), root)
-    double = mixed(counts, single[None])
-    gain = (counts * np.log(double / single[None])).sum(-1).ravel()
-    kept = np.flatnonzero(gain >= min_gain)
-    states = np.tile(np.arange(SYMBOLS), SYMBOLS)
-    states[kept] = SYMBOLS + np.arange(len(kept))
-    chances = np.concatenate([single, double.reshape(-1, SYMBOLS)[kept]])
-    return SuffixTree(frequent, states.astype(np.int32), np.log10(chances).astype(np.float32), np.maximum(counts.sum((0, 1)), 1), unseen)
+def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (bits[(hashes >> 6) & (FILTER_WORDS - 1)] >> (hashes & 63)) & 1 == 1
+
+
+def grow(documents: DataFrame, words: DataFrame, min_gain: float = 20.0) -> SuffixTree:
+    """Build the tree from the texts of ``documents`` and their ``word_counts``.
+
+    A context is a state if predicting with it instead of the context without
+    its first word gains at least ``min_gain`` nats over all training texts.
+    """
+    totals = words.agg(F.sum("count").alias("tokens"), F.count("*").alias("kinds")).first()
+    unseen = min(UNSEEN_DISCOUNT * totals["kinds"] / totals["tokens"], 0.5) if totals["tokens"] else 0.5
+    shorter = words.where("count > 1").select("hash", (F.col("count") * (1 - unseen) / F.lit(totals["tokens"] or 1)).alias("chance"))
+    states, weights, length = None, None, 0
+    while True:
+        followers = _followers(documents, length + 1, states, shorter)
+        sizes = followers.groupBy("context").agg(
+            F.sum("n").alias("total"), F.sum(F.expr("if(hash = 0, n, 1)")).alias("kinds"), F.max(F.expr("hash <> 0")).alias("repeats")).where("repeats")
+        predicted = written(
+            followers.where("hash <> 0").join(sizes, "context").join(shorter.select(F.col("hash").alias("suffix"), F.col("chance").alias("before")), "suffix")
+            .select("context", "hash", "n", "total", "kinds", "before", F.expr("(n - 1 + kinds * before) / total").alias("chance")), "predicted")
+        # Followers seen once are predicted as the shorter context does, times kinds / total.
+        gain = F.expr("sum(n * ln(chance / before)) + (first(total) - sum(n)) * ln(first(kinds) / first(total))")
+        states = written(predicted.groupBy("context").agg(gain.alias("gain"), F.first("total").alias("count"), F.first("kinds").alias("kinds"))
+                         .where(F.col("gain") >= min_gain)
+                         .select(F.col("context").alias("hash"), "count", F.expr("log10(kinds / count)").alias("weight")), "states")
+        if states.isEmpty():
+            return SuffixTree(weights, length + 1, unseen)
+        length += 1
+        kept = written(predicted.join(states.select(F.col("hash").alias("context")), "context", "left_semi")
+                       .select("hash", F.col("n").alias("count"), "chance", F.expr("log10(chance * total / (kinds * before))").alias("weight")), "kept")
+        shorter = kept.select("hash", "chance")
+        added = states.unionByName(kept.drop("chance"))
+        weights = added if weights is None else weights.unionByName(added)
+
+
+def _followers(documents: DataFrame, length: int, states: DataFrame | None, shorter: DataFrame) -> DataFrame:
+    """What follows each context of ``length`` words that extends one of ``states``.
+
+    Returns context, hash (of the context and its follower), suffix (the same
+    without the first word) and n. Followers seen once share rows with hash 0.
+    A few contexts that extend no state are among them; no suffix of theirs is
+    in ``shorter``, which holds the sequences that occur more than once.
+    """
+    filters = documents.sparkSession.sparkContext.broadcast((None if states is None else _filter(states), _filter(shorter)))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        extended, repeated = filters.value
+        for _, words, place in _read(batches):
+            suffixes, inner = words, None
+            for _ in range(length - 1):
+                suffixes, inner = _longer(suffixes, words), suffixes
+            usable = place >= length
+            if extended is not None:
+                usable[1:] &= _may_hold(extended, inner[:-1])
+            at = np.flatnonzero(usable)
+            contexts, suffixes, hashes = suffixes[at - 1], suffixes[at], _longer(suffixes, words)[at]
+            # A sequence is no more frequent than its suffix.
+            often = _may_hold(repeated, suffixes)
+            alone, n = np.unique(contexts[~often], return_counts=True)
+            yield pd.DataFrame({"context": alone, "hash": 0, "suffix": 0, "n": n})
+            found, first, n = np.unique(hashes[often], return_index=True, return_counts=True)
+            yield pd.DataFrame({"context": contexts[often][first], "hash": found, "suffix": suffixes[often][first], "n": n})
+
+    counts = (documents.select(F.lit(0).alias("doc_id"), "text").mapInPandas(counted, "context long, hash long, suffix long, n long")
+              .groupBy("context", "hash").agg(F.sum("n").alias("n"), F.first("suffix").alias("suffix")))
+    return written(counts.select("context", "n", *[F.expr(f"if(n > 1, {c}, 0)").alias(c) for c in ("hash", "suffix")]), "followers")
 
 
 def score(documents: DataFrame, words: DataFrame, tree: SuffixTree, frequent_words: int = 500_000) -> DataFrame:
@@ -133,66 +185,50 @@ def score(documents: DataFrame, words: DataFrame, tree: SuffixTree, frequent_wor
 
     Returns doc_id, n_tokens (words and the end), n_known (those that ``words``
     holds), train_tokens, base_score and score, both log10 probabilities. A null
-    or blank text is just its end. The counts of at most ``frequent_words``
-    words are sent to the executors; all others are joined.
+    or blank text is just its end. The weights of at most ``frequent_words``
+    words and sequences are sent to the executors; all others are joined.
     """
     totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
-    cutoff = _cutoff(words, frequent_words)
-    table = words.where(F.col("count") >= cutoff).toArrow().sort_by("hash")
-    shared = documents.sparkSession.sparkContext.broadcast(_Scorer(tree, table["hash"].to_numpy(), table["count"].to_numpy()))
+    table = words.select("hash", "count", (F.log10("count") + float(np.log10((1 - tree.unseen) / max(totals["tokens"], 1)))).alias("weight"),
+                         F.log10(F.col("count") + 1.0).alias("base"), F.lit(1).alias("known"))
+    if tree.weights is not None:
+        table = table.unionByName(tree.weights.withColumns({"base": F.lit(0.0), "known": F.lit(0)}))
+    table = written(table.groupBy("hash").agg(F.max("count").alias("count"), *[F.sum(c).alias(c) for c in ("weight", "base", "known")]), "weights")
+    cutoff = _cutoff(table, frequent_words)
+    frequent = table.where(F.col("count") >= cutoff).toArrow().sort_by("hash")
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (_filter(table), frequent["hash"].to_numpy(), [frequent[c].to_numpy() for c in ("weight", "base", "known")]))
+    longest = tree.longest
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, values = shared.value.tree, shared.value.values()
-        share = np.log10((1 - tree.unseen) / tree.group_sizes)
-        share[GROUPS:] = 0
-        for batch in batches:
-            rows, rare = [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                tokens = ascii_words(text) + [END]
-                found = np.fromiter(map(values.__getitem__, tokens), np.complex128, len(tokens))
-                symbols, n = found.real.astype(np.int64), found.imag
-                total = tree.chances[tree.states[_contexts(symbols)], symbols].sum(dtype=float)
-                missing, grouped = n == 0, symbols < GROUPS
-                within = np.where(missing, np.log10(tree.unseen), np.log10(np.maximum(n, 1)) + share[symbols])
-                rows.append((doc_id, len(tokens), len(tokens) - missing.sum(), np.log10(n + 1).sum(), total + within[grouped].sum()))
-                rare += [(doc_id, _hash(tokens[i]), share[symbols[i]] - np.log10(tree.unseen)) for i in np.flatnonzero(missing)]
-            whole = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "logs", "score"])
-            yield pd.concat([whole, pd.DataFrame(rare, columns=["doc_id", "hash", "score"]).astype({"hash": "Int64"})]).astype(
-                {"hash": "Int64", "n_tokens": "Int64", "n_known": "Int64"})
+        present, keys, values = shared.value
+        for ids, words, place in _read(batches):
+            ids, text = np.array(ids), np.cumsum(place == 0) - 1
+            sums = np.zeros((3, len(ids)))
+            sequences, at = words, np.arange(len(words))
+            for length in range(1, longest + 1):
+                # A sequence has a weight only if its suffix has one.
+                at = at[place[at] >= length - 1]
+                at = at[_may_hold(present, sequences[at])]
+                hashes = sequences[at]
+                row = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
+                found = keys[row] == hashes if len(keys) else np.zeros(len(at), bool)
+                for total, value in zip(sums, values):
+                    total += np.bincount(text[at[found]], value[row[found]], len(ids))
+                yield pd.DataFrame({"doc_id": ids[text[at[~found]]], "hash": hashes[~found], "n_tokens": 0, "weight": 0.0, "base": 0.0, "known": 0})
+                sequences = _longer(sequences, words)
+            yield pd.DataFrame({"doc_id": ids, "hash": 0, "n_tokens": np.bincount(text) - 1, "weight": sums[0], "base": sums[1], "known": sums[2].astype(int)})
 
     parts = written(documents.select("doc_id", "text").mapInPandas(
-        scored, "doc_id long, n_tokens long, n_known long, logs double, score double, hash long"), "scored")
-    joined = (parts.where("hash is not null").select("doc_id", "hash", "score").join(words.where(F.col("count") < cutoff), "hash")
-              .groupBy("doc_id").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1.0)).alias("more_logs"),
-                                     F.sum(F.col("score") + F.log10("count")).alias("more_score")))
-    scale = float(np.log10(totals["tokens"] + totals["kinds"] + 1))
-    more = lambda column: F.coalesce(column, F.lit(0))
-    return (parts.where("hash is null").join(joined, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + more("more_known")).alias("n_known"), F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("logs") + more("more_logs") - F.col("n_tokens") * scale).alias("base_score"), (F.col("score") + more("more_score")).alias("score")))
-
-
-@dataclass
-class _Scorer:
-    """The tree and the counts of frequent words, with the table of words that a worker has met."""
-
-    tree: SuffixTree
-    hashes: np.ndarray
-    counts: np.ndarray
-    met: WordMemo | None = None
-
-    def values(self) -> WordMemo:
-        """Symbol and count of each word; count 0 stands for a rare or unknown word."""
-        if self.met is None:
-            counts, frequent = dict(zip(self.hashes.tolist(), self.counts.tolist())), self.tree.frequent
-
-            def value(word: bytes) -> complex:
-                key = _hash(word)
-                symbol = frequent.get(key)
-                return complex(crc32(word[-2:]) % GROUPS if symbol is None else symbol, counts.get(key, 0))
-
-            self.met = WordMemo(value)
-        return self.met
+        scored, "doc_id long, hash long, n_tokens long, weight double, base double, known long"), "scored")
+    joined = (parts.where("hash <> 0").select("doc_id", "hash").join(table.where(F.col("count") < cutoff), "hash")
+              .groupBy("doc_id").agg(*[F.sum(c).alias("more_" + c) for c in ("weight", "base", "known")]))
+    scale, unseen = float(np.log10(totals["tokens"] + totals["kinds"] + 1)), float(np.log10(tree.unseen))
+    both = lambda column: F.col(column) + F.coalesce("more_" + column, F.lit(0))
+    return (parts.where("hash = 0").join(joined, "doc_id", "left").withColumn("n_known", both("known")).select(
+        "doc_id", "n_tokens", "n_known", F.lit(totals["tokens"]).cast("long").alias("train_tokens"),
+        (both("base") - F.col("n_tokens") * scale).alias("base_score"),
+        (both("weight") + (F.col("n_tokens") - F.col("n_known")) * unseen).alias("score")))
 
 
 def _cutoff(words: DataFrame, most: int) -> float:

@@ -5,7 +5,8 @@ import os
 import random
 import zlib
 from collections import Counter
-from itertools import combinations
+from functools import cache
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -237,3 +238,47 @@ def test_likelihoods_count_exactly_and_beat_the_baseline(spark, small):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in counts for t in own), size)
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (size + len(counts) + 1)) for t in own))
     assert np.mean([r.score > r.base_score for r in rows]) > 0.95
+
+
+def test_likelihoods_follow_contexts_of_any_length(spark):
+    rng = random.Random(8)
+    # The last word depends on all four before it, and each of them narrows it down.
+    phrases = [" ".join([f"{SYLLABLES[i]}{word}" for i, word in enumerate(choice)] + ["end" + "".join(choice)]) for choice in product("abc", repeat=4)]
+    lines = rng.sample(phrases * 30, 30 * len(phrases))
+    training = [" ".join(lines[i:i + 6]) for i in range(0, len(lines), 6)]
+    scored = [phrases[0], phrases[0][:-4] + "baaa", "kaa unheard loa", *training[:5], *ODD_TEXTS[:-1]]
+
+    tokens = lambda text: ["<start>", *(text or "").encode().lower().split(), "<end>"]
+    followers = {}
+    for text in map(tokens, training):
+        for i in range(1, len(text)):
+            for k in range(min(i, 6) + 1):
+                followers.setdefault(tuple(text[i - k:i]), Counter())[text[i]] += 1
+    root, size = followers[()], sum(followers[()].values())
+    unseen = 0.75 * len(root) / size
+
+    @cache
+    def chance(context, word):
+        if not context:
+            return root[word] / size * (1 - unseen) if word in root else unseen
+        n = followers[context]
+        return (max(n[word] - 1, 0) + len(n) * chance(context[1:], word)) / sum(n.values())
+
+    @cache
+    def is_state(context):
+        return not context or (context in followers and is_state(context[1:]) and sum(
+            n * math.log(chance(context, w) / chance(context[1:], w)) for w, n in followers[context].items()) >= 20)
+
+    def expected(text):
+        text = tokens(text)
+        states = [next(tuple(text[k:i]) for k in range(i + 1) if is_state(tuple(text[k:i]))) for i in range(1, len(text))]
+        return sum(math.log10(chance(s, w)) for s, w in zip(states, text[1:])), max(map(len, states))
+
+    table = documents(spark, training)
+    words = suffix_tree.word_counts(table).cache()
+    tree = suffix_tree.grow(table, words)
+    assert expected(scored[0])[1] == 4
+    for frequent in (0, 100):
+        rows = suffix_tree.score(documents(spark, scored), words, tree, frequent).orderBy("doc_id").collect()
+        assert [r.score for r in rows] == pytest.approx([expected(t)[0] for t in scored])
+    assert rows[0].score > rows[1].score + 1
