@@ -22,33 +22,69 @@ INVISIBLE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|title|iframe|object|textarea|select|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
     re.S | re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)")
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that never hold the article.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
-# Words in class, id or role that mark a part as not the article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|"
-    r"nav(?:bar|igation)?|menu|breadcrumbs?|sidebar|widget|related|recommended|share|sharing|social|comments?|replies|respond|discussion|disqus|"
-    r"footer|masthead|site-header|contentinfo|complementary|search|pagination|login)(?:$|[\s_-])", re.I)
+# Classes, ids and roles that mark a part as not the article.
+ASIDE_NAMES = set(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup modal newsletter subscribe signup "
+    "nav navbar navigation menu breadcrumb breadcrumbs sidebar widget related recommended share sharing social comment comments replies respond "
+    "discussion disqus footer masthead site-header contentinfo complementary search pagination login".split())
+# Ids of sections and headings name their topic; only these mark a part.
+ASIDE_SECTIONS = {"comments", "respond", "disqus"}
+SECTIONS = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements whose start ends an open paragraph.
+ENDS_PARAGRAPH = set("address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup "
+                     "hr li main menu nav ol p pre search section summary table ul".split())
+# Elements that end an open one of the same group, and where the search for it stops.
+ENDS_ITEM = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"})}
+PARAGRAPH_SCOPE = {"table", "td", "th", "caption", "button", "object"}
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup "
              "time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def lines_of(page: str) -> list[tuple[str, bool]]:
-    """Text blocks in page order, and whether each may belong to the article."""
+def _is_aside(name: str, attributes: str, inside: bool) -> bool:
+    if name in ASIDE or (name == "header" and not inside):
+        return True
+    if name in ("html", "body", "article", "main"):
+        return False
+    for kind, *values in NAMES.findall(attributes):
+        marks = ASIDE_SECTIONS if kind.lower() == "id" and name in SECTIONS else ASIDE_NAMES
+        if not marks.isdisjoint("".join(values).lower().split()):
+            return True
+    return False
+
+
+def lines_of(page: str, any_article: bool = False) -> list[tuple[str, bool, int]]:
+    """Text blocks in page order, whether each may belong to the article, and the number of its article element or 0.
+
+    A main element counts even within a part marked as not the article; an
+    article element there, which may be a comment, only with ``any_article``.
+    """
     page = INVISIBLE.sub(" ", page)
     has_article = re.search(r"<(?:article|main)\b", page, re.I) is not None
     lines, parts, open_tags = [], [], []
-    outside, inside = 0, 0
+    # Whether the place is in an excluded part, by its element or only by its name, and in which article.
+    outside, named, article, articles = False, False, 0, 0
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, not outside and (inside > 0 or not has_article)))
+            lines.append((text, not outside and (article > 0 or not has_article), article))
         parts.clear()
 
+    def close(names: set[str], scope: set[str] = frozenset()) -> None:
+        """End the innermost open element of ``names`` and all within it, unless one of ``scope`` lies between."""
+        nonlocal outside, named, article
+        at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] in names or open_tags[i][0] in scope), -1)
+        if at >= 0 and open_tags[at][0] in names:
+            if outside != open_tags[at][1]:
+                end_line()
+            outside, named, article = open_tags[at][1:]
+            del open_tags[at:]
+
     at = 0
     for tag in TAG.finditer(page):
         parts.append(page[at:tag.start()])
@@ -58,26 +94,24 @@ def lines_of(page: str) -> list[tuple[str, bool]]:
             parts.append(" ")
         if name not in INLINE:
             end_line()
+        if closing:
+            close({name})
+            continue
+        if name in ENDS_ITEM:
+            close(*ENDS_ITEM[name])
+        if name in ENDS_PARAGRAPH:
+            close({"p"}, PARAGRAPH_SCOPE)
         if name in VOID or attributes.endswith("/"):
             continue
-        if not closing:
-            marked = " ".join(filter(None, (g for m in NAMES.findall(attributes) for g in m)))
-            aside = name in ASIDE or (name == "header" and not inside) or (name not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(marked)))
-            if aside and name in INLINE:
-                end_line()
-            main = name in ("article", "main")
-            open_tags.append((name, aside, main))
-            outside += aside
-            inside += main
-        elif any(o[0] == name for o in open_tags):
-            while open_tags:
-                opened, aside, main = open_tags.pop()
-                if aside and opened in INLINE:
-                    end_line()
-                outside -= aside
-                inside -= main
-                if opened == name:
-                    break
+        open_tags.append((name, outside, named, article))
+        if name in ("article", "main") and not article:
+            if not outside or (named and (name == "main" or any_article)):
+                outside = named = False
+                articles += 1
+                article = articles
+        elif not outside and _is_aside(name, attributes, article > 0):
+            end_line()
+            outside, named = True, name not in ASIDE and name != "header"
     parts.append(page[at:])
     end_line()
     return lines
@@ -90,6 +124,9 @@ def main_text(page: str | None) -> str:
     read as browsers read them.
     """
     lines = lines_of(page or "")
+    if not any(usable for _, usable, _ in lines):
+        lines = lines_of(page or "", any_article=True)
+    lines = [(text, usable) for text, usable, _ in lines]
     weight = [len(text) if usable else 0 for text, usable in lines]
     if not any(weight):
         return ""
