@@ -126,7 +126,8 @@ def main_text(page: str | None) -> str:
     lines = lines_of(page or "")
     if not any(usable for _, usable, _ in lines):
         lines = lines_of(page or "", any_article=True)
-    lines = [(text, usable) for text, usable, _ in lines]
+    # Boxes within an article do not interrupt it.
+    lines = [(text, usable) for text, usable, article in lines if usable or not article]
     weight = [len(text) if usable else 0 for text, usable in lines]
     if not any(weight):
         return ""

@@ -249,6 +249,12 @@ def test_likelihoods_follow_contexts_of_any_length(spark):
     ("<div class=widget><article><p>Text</article></div>", "Text"),
     ("<article><p>Text</article><div id=comments><article><p>Nice!</article></div>", "Text"),
     ("<article><p class=ad>Buy<p>Text<ul><li class=ad>Buy<li>Item</ul></article>", "Text\n\nItem"),
+    ("<article><p>Before</p><aside>" + "<p>Related</p>" * 10 + "</aside><p>The longer part after</p></article>", "Before\n\nThe longer part after"),
+    ("<div class='content-sidebar-wrap no-sidebar'><main><p>Text</p></main></div>", "Text"),
+    ("<div class='sidebar'><main><p>Text</p><section id='discussion'><h2 id='related-work'>Work</h2></section></main></div>", "Text\n\nWork"),
+    ("<div class=widget><article><p>Text</article></div>", "Text"),
+    ("<article><p>Text</article><div id=comments><article><p>Nice!</article></div>", "Text"),
+    ("<article><p class=ad>Buy<p>Text<ul><li class=ad>Buy<li>Item</ul></article>", "Text\n\nItem"),
     lines = rng.sample(phrases * 30, 30 * len(phrases))
     training = [" ".join(lines[i:i + 6]) for i in range(0, len(lines), 6)]
     scored = [phrases[0], phrases[0][:-4] + "baaa", "kaa unheard loa", *training[:5], *ODD_TEXTS[:-1]]
