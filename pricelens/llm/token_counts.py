@@ -2,13 +2,15 @@
 
 An Aho-Corasick automaton finds every vocabulary piece that ends at each
 character of a word. The Viterbi pass over them carries two numbers per
-position: the best score and how many pieces reach it. Pieces never cross white
-space, so a text's count is the sum over its words, and each distinct word is
-segmented once per worker.
+position: the best score and how many pieces reach it. No piece goes on after a
+word into white space, or holds a line break or tab. A text's count is therefore the sum
+over its words, each with the spaces before it, and its runs of breaks and tabs.
+Each distinct one is segmented once per worker.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.shared import WordMemo
 
 SPACE = "▁"
+PARTS = re.compile(r"▁+[^▁\n\t]*|[^▁\n\t]+|[\n\t]+")
 
 _counters: dict[str, WordMemo] = {}
 
@@ -68,19 +71,19 @@ def piece_counter(vocabulary: dict[str, float]) -> Callable[[str], int]:
 def _counter(path: str) -> WordMemo:
     if path not in _counters:
         count = piece_counter(read_vocabulary(path))
-        _counters[path] = WordMemo(lambda word: count(SPACE + word))
+        _counters[path] = WordMemo(count)
     return _counters[path]
 
 
 def count_tokens(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """Add n_tokens to ``documents`` (text, ...), counted over the whole text.
 
-    Every executor must be able to read ``vocabulary_path``. Null, empty and
-    blank texts have no tokens. An existing column n_tokens is replaced.
+    Every executor must be able to read ``vocabulary_path``. A space is put
+    before each text, as the tokenizer does. Null and empty texts have no tokens. An existing column n_tokens is replaced.
     """
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = _counter(vocabulary_path).__getitem__
         for texts in batches:
-            yield pd.Series([sum(map(pieces, text.split())) if text else 0 for text in texts], dtype="int64")
+            yield pd.Series([sum(map(pieces, PARTS.findall(SPACE + text.replace(" ", SPACE)))) if text else 0 for text in texts], dtype="int64")
 
     return documents.withColumn("n_tokens", F.pandas_udf(counts, "long")("text"))

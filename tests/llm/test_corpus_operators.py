@@ -172,7 +172,18 @@ def test_token_counts_match_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = token_counts.count_tokens(documents(spark, ODD_TEXTS), path).orderBy("doc_id").collect()
     word = token_counts.piece_counter(token_counts.read_vocabulary(path))("▁word")
-    assert [r.n_tokens for r in rows[:3]] == [0, 0, 0] and rows[-1].n_tokens == 30_000 * word
+    # Blank texts and the space at the end have tokens of their own.
+    assert [r.n_tokens for r in rows[:3]] == [0, 0, 1] and rows[-1].n_tokens == 30_000 * word + 1
+
+
+def test_token_counts_include_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = token_counts.read_vocabulary(path)
+    assert not any("\n" in piece or "\t" in piece or "▁" in piece.lstrip("▁") for piece in vocabulary)
+    texts = ["a\nb", "a\n\n\nb", "a b", "a\tb", " a", "if x:\n        return  1\n\n\tdone \r\n"]
+    rows = token_counts.count_tokens(documents(spark, texts), path).orderBy("doc_id").collect()
+    assert [r.n_tokens for r in rows[:5]] == [3, 5, 2, 3, 2]
+    assert rows[5].n_tokens == token_counts.piece_counter(vocabulary)("▁" + texts[5].replace(" ", "▁"))
 
 
 def test_packing_holds_every_token_once(spark, copies):
