@@ -3,7 +3,8 @@
 Detected entities get a made-up value of the same type and format: digits stay
 digits, card numbers keep their check digit, names keep gender and script. A
 surrogate depends only on the key, the type and the entity, so every mention of
-an entity gets the same one. Surrogates that two entities share, or that are
+an entity gets the same one. Names are found after a title, and each of their words
+then also wherever else it stands in the same text. Surrogates that two entities share, or that are
 themselves entities of the corpus, are drawn again until all are distinct.
 
 Everything runs as built-in SQL functions.
@@ -19,20 +20,29 @@ from pricelens.llm.shared import written
 
 MALE = "Mr|Mister|Herr|Monsieur|Señor|Sr|Don|господин|г-н"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Doña|госпожа|г-жа"
+ANY = "Dr|Dra|Doctor|Doctora|Docteur|Doktor|Prof|Professor|Professeur|Profesor|Profesora|доктор|профессор"
+TITLE = rf"(?:{FEMALE}|{MALE}|{ANY})\.?\s"
+
+# A word of a name, without the ending 's.
+WORD = r"\p{Lu}(?:(?!'s?(?!\p{L}))[\p{L}'-])+"
 
 # The first pattern that fits at a position wins.
 PATTERNS = {
     "email": r"[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}",
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\w)",
+    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?!\w)"
+    # National numbers: French, German and Spanish layouts.
+    r"|(?:0[1-9](?:[ .-]\d{2}){4}|0[1-9]\d{1,4}(?: ?[/-] ?| )\d{3,8}(?:[ -]\d{2,5}){0,2}|[679]\d{2}(?:(?:[ -]\d{3}){2}|(?:[ -]\d{2}){3}))(?![ -]?\d|\w)",
+    # Social security numbers, and Spanish identity numbers with their check letter.
+    "identity": r"(?:\d{3}-\d{2}-\d{4}|(?:\d{8}|[XYZ]-?\d{7})-?[A-HJ-NP-TV-Z])(?![\w-])",
     "card": r"\d(?:[ -]?\d){12,18}(?!\w)",
     "cloud_key": r"(?:AKIA|ASIA)[0-9A-Z]{16}(?!\w)",
     "secret": r"""(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}["']?[^\s"']{6,}""",
-    "name": rf"(?:{FEMALE}|{MALE})\.?\s\p{{Lu}}[\p{{L}}'-]+(?:\s\p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"{TITLE}(?!{TITLE}){WORD}(?:\s{WORD})?",
 }
 ENTITY = r"(?<![\w.+@-])(?:" + "|".join(PATTERNS.values()) + ")"
 # Cheap sign that a text may hold any of them.
-HINT = rf"[@0-9]|(?i:password|passwd|secret|token|key)|(?:{FEMALE}|{MALE})\.?\s"
+HINT = rf"[@0-9]|(?i:password|passwd|secret|token|key)|{TITLE}"
 
 LATIN = ["ba", "be", "da", "do", "ka", "ke", "la", "lo", "ma", "mi", "na", "no", "ra", "ri", "sa", "ve"]
 CYRILLIC = ["ба", "бе", "да", "до", "ка", "ке", "ла", "ло", "ма", "ми", "на", "но", "ра", "ри", "са", "ве"]
@@ -53,11 +63,18 @@ PARTS = rf"""flatten(transform(transform(found, m -> named_struct('kind', {_kind
     when e.kind = 'secret' then array(
         named_struct('kind', 'text', 'value', regexp_extract(e.m, {LABEL}, 0)),
         named_struct('kind', 'secret', 'value', regexp_replace(e.m, {LABEL}, '')))
-    when e.kind = 'name' then transform(split(e.m, r'(?<=\s)'), (w, i) -> named_struct('kind',
-        case when i = 0 then 'text' when i = 1 and size(split(e.m, r'\s')) = 3
-             then if(rlike(e.m, {_quoted(f"^(?:{MALE})" + r"[.]?\s")}), 'male_name', 'female_name') else 'surname' end, 'value', w))
+    when e.kind = 'name' then transform(split(e.m, r'(?<=\s)|(?=\s)'), (w, i) -> named_struct('kind',
+        case when i = 0 or i % 2 = 1 then 'text' when i = 2 and size(split(e.m, r'\s')) = 3
+             then case when rlike(e.m, {_quoted(f"^(?:{MALE})" + r"[.]?\s")}) then 'male_name'
+                       when rlike(e.m, {_quoted(f"^(?:{FEMALE})" + r"[.]?\s")}) then 'female_name' else 'first_name' end
+             else 'surname' end, 'value', w))
     else array(named_struct('kind', e.kind, 'value', e.m)) end))"""
 
+# The words of all names found in a text, and the pattern that also finds them without a title.
+PEOPLE = f"filter({PARTS}, p -> p.kind in ('male_name', 'female_name', 'first_name', 'surname'))"
+WITH_PEOPLE = f"""concat({_quoted(ENTITY)}, if(size(people) = 0, '', concat(r'|(?<![\\p{{L}}\\p{{N}}_])(?:',
+    array_join(array_distinct(transform(people, p -> p.value)), '|'), r')(?![\\p{{L}}\\p{{N}}_])')))"""
+
 # Two hex digits of the keyed hash per character, as a number.
 _PICK = "int(conv(substring(hashed, int(2 * (i % 63)) + 1, 2), 16, 10))"
 
@@ -88,11 +105,11 @@ SURROGATE = f"""case kind
     when 'email' then concat({_scrambled("split(value, '@')[0]")}, '@', {_scrambled("split(split(value, '@')[1], '[.]')[0]")},
         '.example.', element_at(array('com', 'net', 'org'), int(conv(substring(hashed, 127, 2), 16, 10)) % 3 + 1))
     when 'ip' then array_join(transform(split(value, '[.]'), (o, i) -> string(int(conv(substring(hashed, int(4 * i) + 1, 4), 16, 10)) % 254 + 1)), '.')
-    when 'phone' then concat(regexp_extract(value, r'^(?:\\+\\d+(?=[ .(-]))?', 0),
-        {_scrambled("regexp_replace(value, r'^[+][0-9]+(?=[ .(-])', '')", f"{_PICK} % 8 + 2")})
+    when 'phone' then concat(regexp_extract(value, r'^(?:[+][0-9]+(?=[ .(-])|0)?', 0),
+        {_scrambled("regexp_replace(value, r'^(?:[+][0-9]+(?=[ .(-])|0)', '')", f"{_PICK} % 8 + 2")})
     when 'card' then concat(substring(value, 1, 1), {_scrambled("substring(value, 2)")})
     when 'cloud_key' then concat(substring(value, 1, 4), {_scrambled("substring(value, 5)")})
-    when 'male_name' then {_name('male')} when 'female_name' then {_name('female')} when 'surname' then {_name('any')}
+    when 'male_name' then {_name('male')} when 'female_name' then {_name('female')} when 'surname' then {_name('any')} when 'first_name' then {_name('any')}
     else {_scrambled('value')} end"""
 # The last digit is shifted so that the check sum is as right or wrong as the original's.
 CHECKED = f"""if(kind = 'card', concat(substring(surrogate, 1, length(surrogate) - 1),
@@ -118,19 +135,21 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 def replace_entities(documents: DataFrame, key: str, salts: int = 16) -> DataFrame:
     """Replace entities in text and add n_replaced; all other columns stay as they are.
 
-    Covers e-mail and IPv4 addresses, phone and card numbers, cloud keys, values
-    of passwords and tokens, and names after a title. Null texts stay null.
+    Covers e-mail and IPv4 addresses, phone, card and identity numbers, cloud keys,
+    values of passwords and tokens, and all mentions of people named with a title. Null texts stay null.
     ``salts`` spreads the mentions of a frequent entity over that many tasks.
     """
     columns = documents.columns
     held = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
-    hits = written(documents.where(held).select(
-        F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("row_id"),
-        F.expr(f"split(text, {_quoted(ENTITY)}, -1)").alias("gaps"), F.expr(f"regexp_extract_all(text, {_quoted(ENTITY)}, 0)").alias("found")), "texts-with-entities")
+    named = (documents.where(held).select(F.struct(*columns).alias("row"), F.expr(f"regexp_extract_all(text, {_quoted(ENTITY)}, 0)").alias("found"))
+             .withColumn("people", F.expr(PEOPLE)).withColumn("pattern", F.expr(WITH_PEOPLE)))
+    hits = written(named.select(
+        "row", F.monotonically_increasing_id().alias("row_id"), "people",
+        F.expr("split(row.text, pattern, -1)").alias("gaps"), F.expr("regexp_extract_all(row.text, pattern, 0)").alias("found")), "texts-with-entities")
     # Parts keep their match, so that a text is its gaps and matches in turn.
-    mentions = (hits.select("row_id", F.posexplode("found").alias("place", "match"))
-                .withColumn("found", F.array("match"))
-                .select("row_id", "place", F.posexplode(F.expr(PARTS)).alias("part", "entity"))
+    mentions = (hits.select("row_id", "people", F.posexplode("found").alias("place", "match"))
+                .select("row_id", "place", F.expr("filter(people, p -> p.value = match)").alias("person"), F.array("match").alias("found"))
+                .select("row_id", "place", F.posexplode(F.expr(f"if(size(person) > 0, slice(person, 1, 1), {PARTS})")).alias("part", "entity"))
                 .select("row_id", "place", "part", "entity.kind", "entity.value"))
     table = surrogate_table(mentions.where("kind <> 'text'"), key)
     salted = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -153,6 +153,20 @@ def test_surrogates_keep_type_and_identity(spark):
     assert (rows[0].n_replaced, rows[2].n_replaced) == (5, 0)
 
 
+def test_surrogates_cover_later_mentions_and_national_numbers(spark):
+    # Names and numbers are made up for the test.
+    texts = ["Dr. Oren Tavish called. Later Oren Tavish left; Tavish's car and Oren stayed. Tavishville too.",
+             "Prof. Lumira's talk. Lumira spoke to Herr Dr. Kelvo, and Kelvo to Oren.",
+             "Tel. 01 23 45 67 89, 030 1234567, 612 345 678, SSN 123-45-6789, DNI 12345678Z.", "In 2019 we sold 1 234 567 of 12-34 parts."]
+    rows = surrogates.replace_entities(documents(spark, texts), "key").orderBy("doc_id").collect()
+    first, second, numbers, plain = (r.text for r in rows)
+    _, oren, tavish, *_ = first.replace(".", "").split()
+    assert first == f"Dr. {oren} {tavish} called. Later {oren} {tavish} left; {tavish}'s car and {oren} stayed. Tavishville too."
+    assert (oren, tavish) != ("Oren", "Tavish") and "Lumira" not in second and "Kelvo" not in second and second.endswith("to Oren.")
+    assert not any(n in numbers for n in ("23 45 67", "1234567", "345 678", "123-45", "12345678Z"))
+    assert [c.isdigit() for c in numbers] == [c.isdigit() for c in texts[2]] and plain == texts[3]
+
+
 def test_surrogates_are_distinct(spark):
     entities = spark.range(3000).select(F.lit("phone").alias("kind"), F.format_string("%03d-%04d", F.lit(555), "id").alias("value"))
     table = surrogates.surrogate_table(entities, "key")
