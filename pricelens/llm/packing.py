@@ -31,6 +31,9 @@ RANKED_TOGETHER = 50_000
 # Letters followed by up to eight ASCII marks.
 MARKED = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]{1,8})")
 
+# The tokenizer's white space leaves out the separators U+001C to U+001F, which have ids.
+WORDS = re.compile(r"[\S\x1c-\x1f]+")
+
 _encoders: dict[str, WordMemo] = {}
 
 
@@ -81,7 +84,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer_path: str, end_id: int = 1,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = b"".join(map(encode, (text or "").split())) + end
+                ids = b"".join(map(encode, WORDS.findall(text or ""))) + end
                 for at in range(0, len(ids), 4 * length):
                     piece = ids[at:at + 4 * length]
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))

@@ -201,6 +201,7 @@ def test_token_counts_include_white_space(spark):
 
 
 def test_packing_holds_every_token_once(spark, copies):
+    copies = [*copies, "a\x1cb \x1d c\x1e\x1fd."]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack(documents(spark, copies), path).toPandas()
     tokenizer = Tokenizer.from_file(path)
