@@ -24,9 +24,18 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near-duplicates over runs of five words."""
-    kept = near_text.near_duplicates(docs, words=5, threshold=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The first row of each group of near-duplicates over runs of five words.
+
+    Rows are told apart by a key of their own, since ids may repeat or be null.
+    Rows without words are alike only if they share an id.
+    """
+    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = near_text.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), words=5, threshold=80)
+    grouped = groups.withColumnRenamed("doc_id", "row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    blank_id = F.expr("if(n_shingles = 0, doc_id, null)")
+    kept = (grouped.groupBy(blank_id.alias("blank_id"), F.when(blank_id.isNull(), F.col("component_id")).alias("component"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")).select("first.row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

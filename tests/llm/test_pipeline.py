@@ -15,3 +15,11 @@ def test_stages_keep_the_columns_and_take_effect(spark, small):
         assert 0.8 * before < docs.count() <= before
     packed = corpus_pipeline.packed(spark, docs, small)
     assert packed.select("doc_id").distinct().count() == docs.count() < before
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark, small):
+    text = "one two three four five six seven eight"
+    rows = [(1, text), (1, text), (2, text), (3, "another text of more than five words"), (None, "a text without any id at all"),
+            (None, "and one more without an id of its own"), (4, ""), (4, ""), (5, None), (None, text)]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), small).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], *rows[3:7], rows[8]]))
