@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm import decontaminate, language, main_text, near_text, near_vectors, packing, suffix_tree, surrogates, token_counts, toxicity
+from pricelens.llm import decontaminate, language, main_text, near_text, near_vectors, packing, shared_passages, suffix_tree, surrogates, token_counts, toxicity
 from pricelens.llm.shared import written
 from pricelens.sources.tables import read_table
 
@@ -89,3 +89,10 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by a Jaccard similarity of 0.8 over runs of four words."""
     return near_text.near_duplicates(read_table(spark, folder, "documents"), words=4, threshold=80)
+
+
+def shared_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 50 bytes and more that earlier documents have."""
+    left = shared_passages.remove_shared_passages(read_table(spark, folder, "documents"), size=50)
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
