@@ -53,15 +53,17 @@ def _unpacked(data: bytes, dtype: type) -> np.ndarray:
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents gathered into blocks, in the order of their ids."""
-    names = ["block", "ids", "sizes", "text"]
+    """Documents gathered into blocks, in the order of their ids, with samples of their text."""
+    names = ["block", "ids", "sizes", "text", "samples"]
     number, held, held_bytes = TaskContext.get().partitionId() << 32, [], 0
 
     def block():
         held.sort(key=lambda row: NO_ID if row[0] is None else row[0])
+        text = b"".join(t for _, t in held)
+        samples = [text[at:at + 16] for at in range(0, len(text), len(text) // SAMPLES + 1)]
         return pa.RecordBatch.from_arrays([
             pa.array([number]), pa.array([[i for i, _ in held]], pa.list_(pa.int64())), pa.array([[len(t) for _, t in held]], pa.list_(pa.int64())),
-            pa.array([zstandard.compress(b"".join(t for _, t in held), 3)], pa.binary())], names)
+            pa.array([zstandard.compress(text, 3)], pa.binary()), pa.array([samples], pa.list_(pa.binary()))], names)
 
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
@@ -133,22 +135,17 @@ def _hash_slices(hashes: np.ndarray, buckets: int) -> list[int]:
 
 
 def _sent_hashes(size: int, buckets: int):
-    """Each block's distinct hashes by bucket; bucket -1 has some of its strings, as samples of the alphabet."""
+    """Each block's distinct hashes by bucket."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 block = Block(row, size)
-                starts, _, hashes = block.stretches()
-                if not len(hashes):
-                    continue
-                chosen = starts[np.linspace(0, len(starts) - 1, SAMPLES).astype(int)]
-                samples = block.text[chosen[:, None] + np.arange(size)].tobytes()
-                hashes = np.unique(hashes)
+                hashes = np.unique(block.stretches()[2])
                 cuts = _hash_slices(hashes, buckets)
                 used = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
-                data = [samples] + [_packed(np.diff(hashes[cuts[b]:cuts[b + 1]], prepend=np.uint64(0))) for b in used]
-                yield pa.RecordBatch.from_arrays([pa.array([-1, *used], pa.int32()), pa.array([row["block"]] * len(data)), pa.array(data, pa.binary())],
+                data = [_packed(np.diff(hashes[cuts[b]:cuts[b + 1]], prepend=np.uint64(0))) for b in used]
+                yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([row["block"]] * len(data)), pa.array(data, pa.binary())],
                                                  ["bucket", "block", "hashes"])
     return rows
 
@@ -173,7 +170,7 @@ def _shared_lengths(ordered: np.ndarray) -> np.ndarray:
 
 
 def _sorted_runs(size: int, buckets: int, borders: list[bytes]):
-    """Front-coded sorted suffixes of each block by range; range -1 has what the block itself shows to be repeated."""
+    """Front-coded sorted suffixes of each block by range; a range below 0 has what the block itself shows to be repeated."""
     cuts_at = np.array(borders, f"S{size}")
 
     def runs(row: dict) -> Iterator[tuple]:
@@ -201,7 +198,7 @@ def _sorted_runs(size: int, buckets: int, borders: list[bytes]):
         shared, ids = _shared_lengths(strings), block.ids[block.document(at)]
         groups = np.flatnonzero(shared < size)
         later = ids > np.repeat(ids[groups], np.diff(groups, append=len(ids)))
-        yield row["block"], -1, None, None, None, _packed(np.sort(at[later]).astype(np.uint32))
+        yield row["block"], -1 - row["block"] % buckets, None, None, None, _packed(np.sort(at[later]).astype(np.uint32))
         at, strings, ids = at[~later], strings[~later], ids[~later]
         shared = _shared_lengths(strings)
         cuts = [0, *np.searchsorted(strings.view(f"S{size}").ravel(), cuts_at).tolist(), len(at)]
@@ -288,6 +285,8 @@ def merge_runs(runs: list[tuple[list[int], bytes]], size: int) -> Iterator[tuple
 def _repeated(size: int):
     def positions(rows: pd.DataFrame) -> pd.DataFrame:
         """Where each block has strings that start in an earlier document of any block."""
+        if rows["range"][0] < 0:
+            return rows[["block", "at"]]
         known = [_unpacked(data, np.uint8) for data in rows["known"]]
         merged = merge_runs([(k.tolist(), zstandard.decompress(rest)) for k, rest in zip(known, rows["rest"])], size)
         merged = np.fromiter(merged, np.dtype([("run", np.int32), ("shared", np.int16)]), sum(map(len, known)))
@@ -346,18 +345,19 @@ def remove_shared_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     if not PIECE < size < 256:
         raise ValueError(f"size must be between {PIECE + 1} and 255")
     blocks = written(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-                     .mapInArrow(_in_blocks, "block long, ids array<long>, sizes array<long>, text binary"), "blocks")
+                     .mapInArrow(_in_blocks, "block long, ids array<long>, sizes array<long>, text binary, samples array<binary>"), "blocks")
     total = blocks.agg(F.sum(F.expr("aggregate(sizes, 0L, (a, b) -> a + b)"))).first()[0] or 0
     parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // RANGE_BYTES)
 
-    hashes = written(blocks.mapInArrow(_sent_hashes(size, parts), "bucket int, block long, hashes binary"), "hashes")
-    samples = hashes.where("bucket = -1").sample(min(1.0, parts * BLOCK_BYTES / max(total, 1)), seed=1).select("hashes").toLocalIterator()
-    samples = sorted(row.hashes[i:i + size] for row in samples for i in range(0, SAMPLES * size, size))
+    samples = blocks.sample(min(1.0, parts * BLOCK_BYTES / max(total, 1)), seed=1).select(F.explode("samples").alias("text"))
+    samples = sorted(row.text for row in samples.toLocalIterator())
     borders = [samples[len(samples) * i // parts] for i in range(1, parts)] if samples else []
-    met = (hashes.where("bucket >= 0").groupBy("bucket").applyInPandas(_met_hashes, "block long, bucket int, met binary")
-           .groupBy("block").agg(F.collect_list(F.struct("bucket", "met")).alias("met")))
-    runs = written(blocks.join(met, "block", "left").mapInArrow(
-        _sorted_runs(size, parts, borders), "block long, range int, known binary, rest binary, ids binary, at binary"), "suffix-runs")
-    repeated = runs.where("range >= 0").groupBy("range").applyInPandas(_repeated(size), "block long, at binary")
-    found = repeated.union(runs.where("range = -1").select("block", "at")).groupBy("block").agg(F.collect_list("at").alias("found"))
-    return blocks.join(found, "block", "left").mapInArrow(_cut(size), f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
+
+    met = written(blocks.mapInArrow(_sent_hashes(size, parts), "bucket int, block long, hashes binary")
+                  .repartition(parts, "bucket").groupBy("bucket").applyInPandas(_met_hashes, "block long, bucket int, met binary"), "met-hashes")
+    met = met.groupBy("block").agg(F.collect_list(F.struct("bucket", "met")).alias("met"))
+    runs = blocks.join(met, "block", "left").mapInArrow(
+        _sorted_runs(size, parts, borders), "block long, range int, known binary, rest binary, ids binary, at binary")
+    found = written(runs.repartition(parts, "range").groupBy("range").applyInPandas(_repeated(size), "block long, at binary"), "repeated")
+    found = found.groupBy("block").agg(F.collect_list("at").alias("found"))
+    return blocks.drop("samples").join(found, "block", "left").mapInArrow(_cut(size), f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
