@@ -82,14 +82,30 @@ def listing_batch_load(inputs: Inputs, as_of: dt.datetime = cal.AS_OF,
     # taxonomy after it, on the shuffled partitions; each side stays small
     # enough to compile as one whole-stage function.
     df = enriched(prepared_listings(inputs, as_of), marketplaces)
-    df = latest_per_key(df)
+    return finished(latest_per_key(df), inputs, taxonomy, ["feed", "load_id"])
+
+
+def message_silver(messages: DataFrame, inputs: Inputs, taxonomy: Taxonomy, marketplaces: list[str]) -> DataFrame:
+    """Silver rows of decoded messages that name a feed: one each, none dropped as a repeat.
+
+    ``messages`` has ``feed``, ``broker_time`` and the raw fields. A scrape time
+    that is missing, unreadable or later than its message counts as the
+    message's time.
+    """
+    df = attach_policy(messages, inputs.feed_policy)
+    df = df.withColumn("event_local", cal.event_local(F.col("scraping_time"), cal.utc_of(F.col("broker_time"))))
+    return finished(enriched(df, marketplaces), inputs, taxonomy, ["feed"])
+
+
+def finished(df: DataFrame, inputs: Inputs, taxonomy: Taxonomy, keys: list[str]) -> DataFrame:
+    """``keys`` and the 70 silver columns of enriched listings: labels, calendar and clock added."""
     df = taxonomy.with_labels(df)
     df = imputed(df, inputs.prediction_cache)
     df = df.withColumn("_date", F.to_date(F.col("event_local")))
     df = with_calendar(df, "_date", holiday_calendar(inputs.holiday_responses))
     df = with_clock(df, "event_local")
     return df.select(
-        "feed", "load_id",
+        *keys,
         F.col("product_name"),
         F.col("product_url_clean").alias("product_url"),
         F.col("image_url").alias("product_image_url"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricelens.functions.calendar import AS_OF
+from pricelens.sources.lasting import LastingTable
 
 
 def storable(silver: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -21,12 +22,14 @@ def storable(silver: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     return silver.select(*[column(f) for f in silver.schema])
 
 
-def store_silver(silver: DataFrame, path: str, append: bool = False) -> None:
-    """Write silver to the table at ``path``: a new table, or more rows for one that exists.
+def store_history(silver: DataFrame, table: LastingTable) -> None:
+    """Put ``silver`` in place of all that the table holds."""
+    table.store(storable(silver), replace=True)
 
-    A table is replaced by creating its successor at a new path; earlier files are never removed.
-    """
-    storable(silver).write.mode("append" if append else "errorifexists").parquet(path)
+
+def store_load(silver: DataFrame, table: LastingTable, load_id: int) -> None:
+    """Add the rows of one weekly load; a load that was added before is not added again."""
+    table.store(storable(silver.where(F.col("load_id") == load_id)), key=f"load {load_id}")
 
 
 def stored_loads(table: DataFrame) -> DataFrame:

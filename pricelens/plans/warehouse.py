@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import calendar as cal
 from pricelens.operators.calendar import with_calendar
+from pricelens.sources.lasting import LastingTable
 
 PRODUCT_ATTRIBUTES = [
     "product_name", "product_brand", "product_category", "product_subcategory", "product_url",
@@ -136,16 +137,19 @@ def time_spine(spark, start: str = SPINE_START, days: int = SPINE_DAYS) -> DataF
 def write_star(staged: DataFrame, holidays: DataFrame, folder: str) -> Star:
     """Writes the six tables as a full build under the new ``folder``; returns them read back.
 
+    To replace an earlier build, write to a new part of a lasting table and publish it:
+    see ``rebuild_star``.
+
     The staged table is written first, range-clustered by product name and
     seller (scrape date and time split a hot product across files), and the
     dimensions and the fact are built from the written copy, so the silver plan
-    runs once. The fact is written after its dimensions, sorted by date and
-    time, so that a filter on dates skips most row groups.
+    runs once. The fact is written after its dimensions, one folder per date,
+    so that a filter on dates reads those days only.
     """
-    def stored(name: str, df: DataFrame) -> DataFrame:
+    def stored(name: str, df: DataFrame, *by: str) -> DataFrame:
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        df.write.mode("errorifexists").partitionBy(*by).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
     staged = stored("staged_listings", staged
                     .repartitionByRange("product_name", "product_seller", "date_id", "time_id")
@@ -155,9 +159,18 @@ def write_star(staged: DataFrame, holidays: DataFrame, folder: str) -> Star:
     products, sellers = stored("dim_product", dim_product(staged)), stored("dim_seller", dim_seller(staged))
     fact = fact_product(staged, dates, times).repartitionByRange("date_id", "time_id")
     fact = fact.sortWithinPartitions("date_id", "time_id")
-    return Star(staged, products, sellers, dates, times, stored("fact_product", fact))
+    return Star(staged, products, sellers, dates, times, stored("fact_product", fact, "date_id"))
+
+
+def rebuild_star(staged: DataFrame, holidays: DataFrame, builds: LastingTable) -> Star:
+    """Builds the six tables anew and puts them in place of the last build, all at once."""
+    folder = builds.new_part()
+    star = write_star(staged, holidays, folder)
+    builds.publish(folder, replace=True)
+    return star
 
 
 def read_star(spark, folder: str) -> Star:
     """The tables of a finished build."""
-    return Star(*[spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in TABLES])
+    *others, fact = [spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in TABLES]
+    return Star(*others, fact.select("fact_id", "product_sk", "seller_sk", F.col("date_id").cast("bigint"), "time_id", *FACT_VALUES))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,11 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/pricelens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_location(spark: SparkSession, name: str, folder: str) -> str:
+    """Where the table ``name`` made from the inputs in ``folder`` lasts from run to run."""
+    return f"{shared_folder(spark)}/pricelens/tables/{hashlib.md5(folder.rstrip('/').encode()).hexdigest()[:12]}/{name}"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a table written to the shared folder: computed once, safe from lost executors."""
     path = new_output_path(df.sparkSession, name)

@@ -8,6 +8,8 @@ named by ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,16 +32,21 @@ from pricelens.plans import quality as qa
 from pricelens.plans import reports as rp
 from pricelens.plans import silver as sv
 from pricelens.plans import price_history as ph
-from pricelens.plans.silver_table import store_silver, stored_loads
-from pricelens.plans.warehouse import Star, build_star, read_star, write_star
-from pricelens.session import new_output_path, written
+from pricelens.plans.silver_table import storable, store_history, store_load, stored_loads
+from pricelens.plans.warehouse import Star, build_star, read_star, rebuild_star
+from pricelens.session import lasting_location, new_output_path, written
+from pricelens.sources.lasting import LastingTable
 from pricelens.sources.messages import MESSAGE_SCHEMA, bronze_rows, decode_messages
+from pricelens.streaming import ingest
 from pricelens.streaming import listings as st
 from pricelens.streaming.price_board import read_price_board, run_price_board
 from pricelens.sources.holidays import holiday_calendar as build_holiday_calendar
 from pricelens.sources.tables import RAW_FIELDS, Inputs, read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
     return Inputs.load(spark, folder)
 
@@ -298,10 +305,13 @@ def fact_product(spark: SparkSession, folder: str) -> DataFrame:
     return _star(spark, folder).fact_product
 
 
+def _lasting(spark: SparkSession, name: str, folder: str) -> LastingTable:
+    return LastingTable(spark, lasting_location(spark, name, folder))
+
+
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuilds the staged table, four dimensions and the fact; reports their row counts."""
-    star = write_star(staged_listings(spark, folder), holiday_calendar(spark, folder),
-                      new_output_path(spark, "warehouse"))
+    """Rebuilds the staged table, four dimensions and the fact in place of the last build; reports their row counts."""
+    star = rebuild_star(staged_listings(spark, folder), holiday_calendar(spark, folder), _lasting(spark, "warehouse", folder))
     out = None
     for name, table in star.tables().items():
         rows = table.agg(F.count("*").alias("rows_written")).select(F.lit(name).alias("table_name"), "rows_written")
@@ -310,14 +320,14 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_table_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores silver as a new table of all earlier loads, appends the newest load, and reports each load."""
+    """Replaces the lasting silver table by all earlier loads, appends the newest load, and reports each load."""
     silver = listing_batch_load(spark, folder)
-    newest = F.lit(read_table(spark, folder, "listings").agg(F.max("load_id")).first()[0])
-    path = new_output_path(spark, "silver_table")
-    store_silver(silver.filter(F.col("load_id") < newest), path)
-    store_silver(silver.filter(F.col("load_id") == newest), path, append=True)
+    newest = read_table(spark, folder, "listings").agg(F.max("load_id")).first()[0]
+    table = _lasting(spark, "silver", folder)
+    store_history(silver.filter(F.col("load_id") < newest), table)
+    store_load(silver, table, newest)
     mode = F.when(F.col("load_id") == newest, F.lit("append")).otherwise(F.lit("overwrite"))
-    return stored_loads(spark.read.parquet(path)).select(
+    return stored_loads(table.read(storable(silver).schema)).select(
         "load_id", mode.alias("write_mode"), "rows_stored", "first_date", "last_date")
 
 
@@ -747,6 +757,31 @@ def listing_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/silver")
 
 
+def scheduled_stream_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly run: drains the messages into bronze, rejects and silver, then rebuilds and tests the warehouse.
+
+    Returns the new price fact. All tables last: a later run reads only messages that are new.
+    """
+    inputs = _inputs(spark, folder)
+    taxonomy, marketplaces = _taxonomy(inputs), marketplace_names(inputs.feed_policy)
+
+    def silver_part(decoded: DataFrame) -> DataFrame:
+        named = ingest.bronze_part(decoded).where("seller <> ''").withColumnsRenamed({"seller": "feed", "datetimezone": "broker_time"})
+        return sv.message_silver(named, inputs, taxonomy, marketplaces)
+
+    bronze, rejects, silver = (_lasting(spark, f"stream_{name}", folder) for name in ("bronze", "rejects", "silver"))
+    messages = st.read_message_stream(spark, _messages_glob(folder))
+    ingest.run_ingest(messages, {bronze: ingest.bronze_part, rejects: ingest.rejected_part, silver: silver_part},
+                      lasting_location(spark, "stream_checkpoint", folder))
+
+    empty = decode_messages(spark.createDataFrame([], MESSAGE_SCHEMA))
+    rows = silver.read(silver_part(empty).schema)
+    star = rebuild_star(sv.staged_listings(rows), holiday_calendar(spark, folder), _lasting(spark, "stream_warehouse", folder))
+    for check in qa.quality_suite(rows, star).where("status <> 'pass'").collect():
+        log.warning("%s on %s.%s: %d failures", check.check_name, check.table_name, check.column_name, check.failures)
+    return star.fact_product
+
+
 def live_price_board(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the stored messages into the current price and stock state of every product."""
     base = _stream_folder(spark, "price_board")

@@ -34,6 +34,9 @@ def test_latest_scrape_wins_in_any_session_zone(spark, zone):
 @pytest.mark.parametrize("payload, status, title", [
     ('{"title": "a"}', "ok", "a"),
     ('{"title": 12.50}', "ok", "12.50"),
+    ('{"spec": {"title": 3}, "title": "Lamp"}', "ok", "Lamp"),
+    ('{"name": "\\": 7, \\"title\\": 8", "size": 4, "title": "9.10"}', "ok", "9.10"),
+    ('{"name": ": 12, ", "spec": {"title": 3}, "title": -1.50}', "ok", "-1.50"),
     ('{"title": null}', "ok", None),
     ('{"title": "a"} {"title": "b"}', "malformed", None),
     ('{"title": "a"}}', "malformed", None),
