@@ -57,18 +57,18 @@ def missing(c: Column) -> Column:
     return is_null_like(c)
 
 
-def needed_keys(df: DataFrame, values: dict[str, str], extra: list[str] | None = None) -> DataFrame:
+def needed_keys(df: DataFrame, values: dict[str, str], extra: list[str] | None = None, with_empty: bool = False) -> DataFrame:
     """(target, cache_key, title) for each listing row and target it is missing.
 
     ``values`` maps each target to the column holding its cascade result; ``df``
-    must carry ``name_key`` and ``class_key``. Empty keys never count. All
+    must carry ``name_key`` and ``class_key``. Empty keys count only ``with_empty``. All
     targets come out of one pass over ``df`` (an explode, not a union).
     """
     needs = []
     for target, col in values.items():
         key = F.col("name_key") if target == BRAND else F.col("class_key")
         needs.append(F.struct(F.lit(target).alias("target"),
-                              F.when(missing(F.col(col)) & (key != ""), key).alias("cache_key")))
+                              F.when(missing(F.col(col)) & (F.lit(with_empty) | (key != "")), F.coalesce(key, F.lit("")) if with_empty else key).alias("cache_key")))
     extra = extra or []
     exploded = df.select("title", *extra, F.explode(F.array(*needs)).alias("_n"))
     return (exploded.filter(F.col("_n.cache_key").isNotNull())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import sys
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.operators.imputation import key_for_target, usable_value
+from pricelens.operators.imputation import FALLBACKS, cache_lookup_table, key_for_target, usable_value
+from pricelens.session import written
+from pricelens.sources.lasting import LastingTable
 
 REQUEST_SIZE = 50
 GROUPED_REQUESTS = 200
@@ -182,46 +185,77 @@ def first_word_brand(feed: str, target: str, items: list[tuple[str, str]]) -> di
     return out
 
 
-def run_imputation(needed: DataFrame, cache: DataFrame, predictor: Predictor | None,
-                   staging_path: str, cache_path: str | None,
-                   fallbacks: dict[str, str] | None = None) -> DataFrame:
+CACHE_SCHEMA = "input_key string, predicted_value string, target string"
+
+
+def ask_in_turn(unseen: DataFrame, predictors: list[Predictor], answers: LastingTable, run: str) -> DataFrame:
+    """Asks each predictor for the keys that those before it left unanswered.
+
+    Every predictor's answers are stored once in ``answers`` before the next is
+    asked; repeating a run under the same name takes them from there. Returns
+    ``target, cache_key, predicted_value``.
+    """
+    found = None
+    for place, predictor in enumerate(predictors):
+        replies = ask_predictor(batch_requests(unseen, ["feed", "target"]), predictor)
+        usable = (replies.withColumn("predicted_value", usable_value(F.col("predicted_value")))
+                  .filter(F.col("predicted_value").isNotNull())
+                  .groupBy("cache_key", "target").agg(F.min("predicted_value").alias("predicted_value")))
+        stored = answers.store(usable.select(F.col("cache_key").alias("input_key"), "predicted_value", "target"), key=f"{run} {place}", by=("target",))
+        stored = stored.select("target", F.col("input_key").alias("cache_key"), "predicted_value")
+        found = stored if found is None else found.unionByName(stored)
+        unseen = unseen.join(stored, ["target", "cache_key"], "left_anti")
+    return found
+
+
+def run_imputation(needed: DataFrame, cache: DataFrame, predictors: list[Predictor], answers: LastingTable,
+                   run: str | None = None, fallbacks: dict[str, str] | None = None) -> DataFrame:
     """Resolves every missing (target, key): from the cache, a predictor, else a fallback.
 
     ``needed`` has ``target``, ``cache_key``, ``title`` and ``feed`` per listing
-    need. Unseen keys go to ``predictor`` once each, in requests of at most 50
-    keys of one feed and target. Answers are written once to ``staging_path``
-    (so task retries cannot store an answer twice), appended from there to the
-    cache at ``cache_path`` split by target, and read back for the result:
-    ``target, input_key, predicted_value, source`` (cache, predictor, fallback).
+    need. Keys that neither ``cache`` nor the stored ``answers`` of earlier runs
+    know go to the predictors in turn, once each, in requests of at most 50
+    keys of one feed and target. New answers join ``answers``, so that a later
+    run asks for none of them. Returns ``target, input_key, predicted_value,
+    source``, where source tells who gave the value: cache, predictor (in this
+    run or an earlier one) or fallback.
+    """
+    by_key = ["target", "cache_key"]
+    keys = written(needed.groupBy(*by_key).agg(F.min("title").alias("title"), F.min("feed").alias("feed")), "needed-keys")
+    lookup, earlier = cache_lookup_table(cache), cache_lookup_table(answers.read(CACHE_SCHEMA))
+    unknown = keys.join(lookup, by_key, "left_anti")
+    predicted = unknown.select(*by_key).join(earlier, by_key)
+    unseen = written(unknown.join(earlier, by_key, "left_anti"), "unseen-keys")
+    if predictors:
+        predicted = predicted.unionByName(ask_in_turn(unseen, predictors, answers, run or uuid.uuid4().hex))
+    fallback_map = F.create_map(*[F.lit(x) for kv in (fallbacks or FALLBACKS).items() for x in kv])
+    rest = unseen.join(predicted, by_key, "left_anti").withColumn("predicted_value", F.try_element_at(fallback_map, F.col("target")))
+    sources = {"cache": keys.select(*by_key).join(lookup, by_key), "predictor": predicted, "fallback": rest}
+    parts = [rows.select("target", F.col("cache_key").alias("input_key"), "predicted_value", F.lit(source).alias("source"))
+             for source, rows in sources.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def weekly_runs(needs: DataFrame, cache: DataFrame, merged: DataFrame) -> DataFrame:
+    """What each weekly imputation run asks when the answers of earlier runs are kept.
+
+    ``needs`` has ``load_id, target, cache_key`` (maybe empty) and ``rows``;
+    ``merged`` the predictors' answers. All runs are worked out together: an
+    answered key is asked in the first load that needs it and cached in all
+    later ones, an unanswered key is asked in every load that needs it.
     """
-    from pricelens.operators.imputation import FALLBACKS, cache_lookup_table
-
-    fallbacks = fallbacks or FALLBACKS
-    keys = needed.groupBy("target", "cache_key").agg(F.min("title").alias("title"),
-                                                     F.min("feed").alias("feed"))
-    lookup = cache_lookup_table(cache)
-    cached = keys.join(lookup, ["target", "cache_key"], "inner").select(
-        "target", "cache_key", "predicted_value", F.lit("cache").alias("source"))
-    unseen = keys.join(lookup.select("target", "cache_key"), ["target", "cache_key"], "left_anti")
-    spark = needed.sparkSession
-    if predictor is not None:
-        requests = batch_requests(unseen, ["feed", "target"])
-        answers = (ask_predictor(requests, predictor)
-                   .withColumn("predicted_value", usable_value(F.col("predicted_value")))
-                   .filter(F.col("predicted_value").isNotNull())
-                   .groupBy("target", "cache_key").agg(F.min("predicted_value").alias("predicted_value")))
-        answers.write.mode("errorifexists").parquet(staging_path)
-        stored = spark.read.parquet(staging_path)
-        if cache_path is not None:
-            append_to_cache(stored.withColumnRenamed("cache_key", "input_key"), cache_path)
-        predicted = stored.select("target", "cache_key", "predicted_value",
-                                  F.lit("predictor").alias("source"))
-    else:
-        predicted = spark.createDataFrame([], "target string, cache_key string, "
-                                              "predicted_value string, source string")
-    fallback_map = F.create_map(*[F.lit(x) for kv in fallbacks.items() for x in kv])
-    rest = (unseen.join(predicted.select("target", "cache_key"), ["target", "cache_key"], "left_anti")
-            .select("target", "cache_key", F.try_element_at(fallback_map, F.col("target"))
-                    .alias("predicted_value"), F.lit("fallback").alias("source")))
-    return (cached.unionByName(predicted).unionByName(rest)
-            .withColumnRenamed("cache_key", "input_key"))
+    by_key = ["target", "cache_key"]
+    per_load = needs.groupBy("load_id", *by_key).agg(F.sum("rows").alias("rows"))
+    known = cache_lookup_table(cache).select(*by_key, F.lit(True).alias("in_cache"))
+    answered = cache_lookup_table(merged).select(*by_key, F.lit(True).alias("has_answer"))
+    first = F.min("load_id").over(Window.partitionBy(*by_key))
+    state = (per_load.join(known, by_key, "left").join(answered, by_key, "left")
+             .withColumn("keyed", F.col("cache_key") != "")
+             .withColumn("has_answer", F.col("has_answer").isNotNull())
+             .withColumn("cached", F.col("in_cache").isNotNull() | (F.col("has_answer") & (F.col("load_id") > first)))
+             .withColumn("asked", F.col("keyed") & ~F.col("cached")))
+    return (state.groupBy("load_id", "target").agg(
+        F.count_if("keyed").alias("needed_keys"), F.count_if("cached").alias("cached_keys"), F.count_if("asked").alias("asked_keys"),
+        F.count_if(F.col("asked") & F.col("has_answer")).alias("answered_keys"),
+        F.coalesce(F.sum(F.when(~F.col("cached") & ~F.col("has_answer"), F.col("rows"))), F.lit(0)).cast("long").alias("fallback_rows"))
+        .where("needed_keys > 0"))

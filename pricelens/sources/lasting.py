@@ -43,13 +43,13 @@ class LastingTable:
         """Folders of the parts that make up the table now."""
         return [f"{self.location}/{entry.part}" for entry in self._entries()]
 
-    def holds(self, key: str) -> bool:
-        """Whether a part with this key is in the table."""
-        return any(entry.key == key for entry in self._entries())
+    def part_of(self, key: str) -> str | None:
+        """The folder of the part with this key, if the table holds it."""
+        return next((f"{self.location}/{entry.part}" for entry in self._entries() if entry.key == key), None)
 
     def new_part(self) -> str:
         """A folder to write the next part to; it counts once published."""
-        return f"{self.location}/part-{uuid.uuid4().hex[:12]}"
+        return f"{self.location}/part={uuid.uuid4().hex[:12]}"
 
     def publish(self, part: str, replace: bool = False, key: str | None = None) -> None:
         """Make a finished part count, beside the present ones or in their place."""
@@ -59,20 +59,24 @@ class LastingTable:
                                     F.lit(replace).alias("replaces"), F.lit(key).cast("string").alias("key"))
          .coalesce(1).write.mode("append").json(f"{self.location}/log"))
 
-    def store(self, rows: DataFrame, replace: bool = False, key: str | None = None) -> None:
-        """Write ``rows`` as one part.
+    def store(self, rows: DataFrame, replace: bool = False, key: str | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+        """Write ``rows`` as one part, split by the columns ``by``; returns them as stored.
 
         ``key`` names the piece of work they come from. Appending a key that the
-        table already holds does nothing, so work that is repeated after a
-        failure stores nothing twice.
+        table already holds does nothing and returns what was stored before, so
+        work that is repeated after a failure stores nothing twice.
         """
-        if key is not None and not replace and self.holds(key):
-            return
-        part = self.new_part()
-        rows.write.parquet(part)
-        self.publish(part, replace, key)
+        part = None if key is None or replace else self.part_of(key)
+        if part is None:
+            part = self.new_part()
+            rows.write.partitionBy(*by).parquet(part)
+            self.publish(part, replace, key)
+        return self.spark.read.schema(rows.schema).parquet(part).select(*rows.columns)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The table's rows now; none if nothing was stored yet."""
         parts = self.parts()
-        return self.spark.read.schema(schema).parquet(*parts) if parts else self.spark.createDataFrame([], schema)
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        columns = (schema if isinstance(schema, StructType) else StructType.fromDDL(schema)).names
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*parts).select(*columns)

@@ -638,9 +638,8 @@ def cache_append_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     """New answers the cache cannot answer yet, appended to a cache dataset split by target."""
     merged = pr.cascade_merge(pr.reply_items(read_table(spark, folder, "model_responses")))
     lookup = im.cache_lookup_table(read_table(spark, folder, "prediction_cache"))
-    rows = pr.new_cache_rows(merged, lookup).checkpoint()
-    pr.append_to_cache(rows, new_output_path(spark, "prediction_cache"))
-    return rows
+    rows = pr.new_cache_rows(merged, lookup)
+    return _lasting(spark, "appended_predictions", folder).store(rows, replace=True, by=("target",))
 
 
 def cache_compaction(spark: SparkSession, folder: str) -> DataFrame:
@@ -799,19 +798,34 @@ def category_model_training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_imputation_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Fills missing targets through the cache and a predictor, growing a working cache.
+    """Fills missing targets through the cache and a predictor; a later run asks for no answered key again.
 
-    The given cache is first copied into a working cache under the shared
-    folder; the run appends its new answers there, so a second run over the
-    same working cache sends no request for keys already answered. The
-    predictor here is the deterministic first-word brand guesser.
+    New answers last beside the given cache, and the listings with all values
+    filled in replace those of the run before. The predictor here is the
+    deterministic first-word brand guesser.
     """
     inputs = _inputs(spark, folder)
-    work = new_output_path(spark, "imputation")
-    cache_path = f"{work}/prediction_cache"
-    (inputs.prediction_cache.select("input_key", "predicted_value", "target")
-     .write.mode("errorifexists").partitionBy("target").parquet(cache_path))
+    answers = _lasting(spark, "predicted_values", folder)
     needed = im.needed_keys(_labelled_combinations(inputs), CASCADE_COLUMNS, extra=["feed"])
-    result = pr.run_imputation(needed, spark.read.parquet(cache_path), pr.first_word_brand,
-                               f"{work}/answers", cache_path)
+    result = pr.run_imputation(needed, inputs.prediction_cache, [pr.first_word_brand], answers)
+    _lasting(spark, "imputed_listings", folder).store(_filled(inputs, answers), replace=True)
     return result
+
+
+def _filled(inputs: Inputs, answers: LastingTable) -> DataFrame:
+    """Every listing with its missing targets filled from the cache, the predictors' answers, else the fallbacks."""
+    cache = inputs.prediction_cache.select("input_key", "predicted_value", "target").unionByName(answers.read(pr.CACHE_SCHEMA))
+    df = im.fill_from_lookup(_labelled(inputs), im.cache_lookup_table(cache), CASCADE_COLUMNS)
+    return df.select("feed", "load_id", "title", *[F.col(f"filled_{t}").alias(t) for t in im.TARGETS])
+
+
+def weekly_imputation_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that each weekly load needs, finds in the lasting cache, asks for and gets, and rows left to fallbacks."""
+    inputs = _inputs(spark, folder)
+    counted = inputs.listings.groupBy(*LABEL_INPUTS, "load_id").agg(F.count("*").alias("rows"))
+    combinations = counted.groupBy(*LABEL_INPUTS).agg(F.collect_list(F.struct("load_id", "rows")).alias("loads"))
+    labelled = im.with_title_keys(_taxonomy(inputs).with_labels(attach_policy(combinations, inputs.feed_policy)))
+    needs = im.needed_keys(labelled, CASCADE_COLUMNS, extra=["loads"], with_empty=True)
+    needs = needs.select("target", "cache_key", F.inline("loads"))
+    merged = pr.cascade_merge(pr.reply_items(read_table(spark, folder, "model_responses")))
+    return pr.weekly_runs(written(needs, "weekly-needs"), inputs.prediction_cache, merged)

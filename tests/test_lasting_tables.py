@@ -16,7 +16,7 @@ def test_replace_and_append(spark, tmp_path):
     table.store(spark.range(3, 5), key="week 1")
     assert ids(table) == [0, 1, 2, 3, 4]
     table.store(spark.range(7, 8), replace=True)
-    assert ids(table) == [7] and not table.holds("week 1")
+    assert ids(table) == [7] and table.part_of("week 1") is None
     assert before.count() == 5
 
 

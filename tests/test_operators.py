@@ -9,6 +9,7 @@ from pricelens import tasks
 from pricelens.operators import predictions as pr
 from pricelens.operators.imputation import cache_lookup_table
 from pricelens.sources.holidays import holiday_calendar
+from pricelens.sources.lasting import LastingTable
 from pricelens.sources.messages import MESSAGE_SCHEMA, decode_messages
 
 
@@ -81,36 +82,55 @@ def test_cache_lookup_ignores_case_padding_and_repeats(spark):
     assert got == [("product_brand", "zenora fan", "zenora"), ("product_category", "milk", "dairy")]
 
 
-def test_imputation_run_asks_each_key_once_and_grows_the_cache(spark, tmp_path):
-    calls = []
+def test_imputation_asks_in_turn_and_never_twice(spark, tmp_path):
+    calls = tmp_path / "calls"
 
-    def predictor(feed, target, items):
-        calls.append((feed, target, len(items)))
-        if target == "product_category":
-            raise RuntimeError("made-up failure of one request kind")
-        return {k: "Brand-" + k[:3] for k, _ in items}
+    def asked():
+        lines = calls.read_text().splitlines() if calls.exists() else []
+        return sorted(line for line in lines if line.startswith("first ")), sorted(line for line in lines if line.startswith("second "))
 
+    def predictor(name, answers_it):
+        def answer(feed, target, items):
+            with calls.open("a") as log:
+                log.writelines(f"{name} {key}\n" for key, _ in items)
+            if target == "product_category":
+                raise RuntimeError("made-up failure of one request kind")
+            return {key: f" {name.upper()} " if answers_it(key) else " " for key, _ in items}
+        return answer
+
+    predictors = [predictor("first", lambda key: key < "key060"), predictor("second", lambda key: key != "key119")]
     needed = spark.createDataFrame(
         [("product_brand", f"key{i:03d}", f"Title {i}", "feed_a") for i in range(120)]
         + [("product_brand", "key000", "Another title", "feed_b"),
            ("product_category", "cat", "Title", "feed_a"), ("product_brand", "cached", "C", "feed_a")],
         "target string, cache_key string, title string, feed string")
-    cache_path = str(tmp_path / "cache")
-    spark.createDataFrame([("cached", "kept", "product_brand")],
-                          "input_key string, predicted_value string, target string") \
-        .write.partitionBy("target").parquet(cache_path)
-    out = pr.run_imputation(needed, spark.read.parquet(cache_path), predictor,
-                            str(tmp_path / "answers1"), cache_path)
-    got = {(r.target, r.input_key): (r.predicted_value, r.source) for r in out.collect()}
-    assert got[("product_brand", "cached")] == ("kept", "cache")
-    assert got[("product_brand", "key000")] == ("brand-key", "predictor")
-    assert got[("product_category", "cat")] == ("unknown", "fallback")
-    assert len(got) == 122
-    first = spark.read.parquet(cache_path).count()
-    assert first == 1 + 120
-    out2 = pr.run_imputation(needed, spark.read.parquet(cache_path), None, str(tmp_path / "answers2"), None)
-    sources = {r.source for r in out2.filter(F.col("target") == "product_brand").collect()}
-    assert sources == {"cache"}
+    cache = spark.createDataFrame([("cached", "kept", "product_brand")], pr.CACHE_SCHEMA)
+    answers = LastingTable(spark, str(tmp_path / "answers"))
+
+    got = {r.input_key: (r.predicted_value, r.source) for r in pr.run_imputation(needed, cache, predictors, answers, run="monday").collect()}
+    assert len(got) == 122 and got["cached"] == ("kept", "cache")
+    assert got["key000"] == ("first", "predictor") and got["key060"] == ("second", "predictor")
+    assert got["key119"] == ("unbranded", "fallback") and got["cat"] == ("unknown", "fallback")
+    first, second = asked()
+    assert first == ["first cat"] + [f"first key{i:03d}" for i in range(120)]
+    assert second == ["second cat"] + [f"second key{i:03d}" for i in range(60, 120)]
+
+    again = pr.run_imputation(needed, cache, predictors, answers, run="monday")
+    assert {r.input_key: (r.predicted_value, r.source) for r in again.collect()} == got
+    assert asked() == (first, second) and answers.read(pr.CACHE_SCHEMA).count() == 119
+    pr.run_imputation(needed, cache, predictors, answers, run="tuesday").collect()
+    assert asked()[0] == sorted(first + ["first cat", "first key119"]) and answers.read(pr.CACHE_SCHEMA).count() == 119
+
+
+def test_weekly_runs_ask_answered_keys_once(spark):
+    needs = spark.createDataFrame([
+        (1, "product_brand", "old", 2), (1, "product_brand", "new", 3), (1, "product_brand", "odd", 1), (1, "product_brand", "", 4),
+        (2, "product_brand", "new", 5), (2, "product_brand", "odd", 1), (2, "product_brand", "odd", 1), (3, "product_brand", "", 9)],
+        "load_id long, target string, cache_key string, rows long")
+    cache = spark.createDataFrame([("old", "x", "product_brand"), ("odd", " ", "product_brand")], pr.CACHE_SCHEMA)
+    merged = spark.createDataFrame([("New", "y", "product_brand"), ("old", "z", "product_brand")], pr.CACHE_SCHEMA)
+    rows = sorted(tuple(r) for r in pr.weekly_runs(needs, cache, merged).collect())
+    assert rows == [(1, "product_brand", 3, 1, 2, 1, 5), (2, "product_brand", 2, 1, 1, 0, 2)]
 
 
 def test_batch_requests_bounds(spark):
