@@ -21,7 +21,8 @@ WINDOW = 5
 INVISIBLE = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|title|iframe|object|textarea|select|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
     re.S | re.I)
-TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)")
+# Attributes end at the first > outside of quotes or, if the quotes don't add up, at the first one at all.
+TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+(?=>|\Z)|[^<>]*+)(?:>|\Z)")
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that never hold the article.

@@ -5,7 +5,8 @@ digits, card numbers keep their check digit, names keep gender and script. A
 surrogate depends only on the key, the type and the entity, so every mention of
 an entity gets the same one. Names are found after a title, and each of their words
 then also wherever else it stands in the same text. Surrogates that two entities share, or that are
-themselves entities of the corpus, are drawn again until all are distinct.
+themselves entities of the corpus, are drawn again until all are distinct. Where a
+format has too few values for that, surrogates grow longer after some draws.
 
 Everything runs as built-in SQL functions.
 """
@@ -72,6 +73,10 @@ PARTS = rf"""flatten(transform(transform(found, m -> named_struct('kind', {_kind
 
 # The words of all names found in a text, and the pattern that also finds them without a title.
 PEOPLE = f"filter({PARTS}, p -> p.kind in ('male_name', 'female_name', 'first_name', 'surname'))"
+# A word of a name stands for one person in a text, whatever title precedes it there.
+ONE_KIND = """if(kind not in ('male_name', 'female_name', 'first_name', 'surname'), kind, coalesce(
+    get(filter(people, p -> p.value = value and p.kind in ('male_name', 'female_name')), 0).kind,
+    get(filter(people, p -> p.value = value and p.kind = 'first_name'), 0).kind, kind))"""
 WITH_PEOPLE = f"""concat({_quoted(ENTITY)}, if(size(people) = 0, '', concat(r'|(?<![\\p{{L}}\\p{{N}}_])(?:',
     array_join(array_distinct(transform(people, p -> p.value)), '|'), r')(?![\\p{{L}}\\p{{N}}_])')))"""
 
@@ -101,16 +106,19 @@ def _name(ending: str) -> str:
     return f"""concat(initcap(if(rlike(value, r'\\p{{IsCyrillic}}'), {made(CYRILLIC, cyrillic)}, {made(LATIN, latin)})), regexp_extract(value, r'\\s*$', 0))"""
 
 
+# Digits added after every eighth draw, so that short formats never run out of values.
+LONGER = "translate(substring(hashed, 65, int(attempt div 8)), 'abcdef', '234567')"
+
 SURROGATE = f"""case kind
-    when 'email' then concat({_scrambled("split(value, '@')[0]")}, '@', {_scrambled("split(split(value, '@')[1], '[.]')[0]")},
+    when 'email' then concat({_scrambled("split(value, '@')[0]")}, {LONGER}, '@', {_scrambled("split(split(value, '@')[1], '[.]')[0]")},
         '.example.', element_at(array('com', 'net', 'org'), int(conv(substring(hashed, 127, 2), 16, 10)) % 3 + 1))
     when 'ip' then array_join(transform(split(value, '[.]'), (o, i) -> string(int(conv(substring(hashed, int(4 * i) + 1, 4), 16, 10)) % 254 + 1)), '.')
     when 'phone' then concat(regexp_extract(value, r'^(?:[+][0-9]+(?=[ .(-])|0)?', 0),
-        {_scrambled("regexp_replace(value, r'^(?:[+][0-9]+(?=[ .(-])|0)', '')", f"{_PICK} % 8 + 2")})
+        {_scrambled("regexp_replace(value, r'^(?:[+][0-9]+(?=[ .(-])|0)', '')", f"{_PICK} % 8 + 2")}, {LONGER})
     when 'card' then concat(substring(value, 1, 1), {_scrambled("substring(value, 2)")})
     when 'cloud_key' then concat(substring(value, 1, 4), {_scrambled("substring(value, 5)")})
     when 'male_name' then {_name('male')} when 'female_name' then {_name('female')} when 'surname' then {_name('any')} when 'first_name' then {_name('any')}
-    else {_scrambled('value')} end"""
+    else concat({_scrambled('value')}, {LONGER}) end"""
 # The last digit is shifted so that the check sum is as right or wrong as the original's.
 CHECKED = f"""if(kind = 'card', concat(substring(surrogate, 1, length(surrogate) - 1),
     string(pmod(int(right(surrogate, 1)) - {_luhn('surrogate')} + {_luhn('value')}, 10))), surrogate)"""
@@ -148,9 +156,10 @@ def replace_entities(documents: DataFrame, key: str, salts: int = 16) -> DataFra
         F.expr("split(row.text, pattern, -1)").alias("gaps"), F.expr("regexp_extract_all(row.text, pattern, 0)").alias("found")), "texts-with-entities")
     # Parts keep their match, so that a text is its gaps and matches in turn.
     mentions = (hits.select("row_id", "people", F.posexplode("found").alias("place", "match"))
-                .select("row_id", "place", F.expr("filter(people, p -> p.value = match)").alias("person"), F.array("match").alias("found"))
-                .select("row_id", "place", F.posexplode(F.expr(f"if(size(person) > 0, slice(person, 1, 1), {PARTS})")).alias("part", "entity"))
-                .select("row_id", "place", "part", "entity.kind", "entity.value"))
+                .select("row_id", "place", "people", F.expr("filter(people, p -> p.value = match)").alias("person"), F.array("match").alias("found"))
+                .select("row_id", "place", "people", F.posexplode(F.expr(f"if(size(person) > 0, slice(person, 1, 1), {PARTS})")).alias("part", "entity"))
+                .select("row_id", "place", "people", "part", "entity.kind", "entity.value")
+                .select("row_id", "place", "part", F.expr(ONE_KIND).alias("kind"), "value"))
     table = surrogate_table(mentions.where("kind <> 'text'"), key)
     salted = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     replaced = (mentions.withColumn("salt", F.expr(f"int(pmod(xxhash64(row_id), {salts}))"))

@@ -7,6 +7,7 @@ folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ def tokenizer_file(name: str) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret that fixes all surrogates; runs that must agree set the same one."""
-    return spark.conf.get("spark.pricelens.surrogateKey", "unset")
+    """The secret that fixes all surrogates: runs that must agree set the same one, others get one for the session."""
+    if spark.conf.get("spark.pricelens.surrogateKey", None) is None:
+        spark.conf.set("spark.pricelens.surrogateKey", secrets.token_hex(32))
+    return spark.conf.get("spark.pricelens.surrogateKey")
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
