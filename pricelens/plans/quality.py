@@ -119,6 +119,13 @@ def _nonnegative_values(name: str, df: DataFrame) -> dict[str, Column]:
     return {c: F.coalesce(F.col(c) < 0, F.lit(False)) for c in NON_NEGATIVE if c in df.columns}
 
 
+def _url_format(name: str, df: DataFrame) -> dict[str, Column]:
+    if name not in (*SILVER_LIKE, "dim_product"):
+        return {}
+    u = F.col("product_url")
+    return {"product_url": u.isNotNull() & ~(u.startswith("http://") | u.startswith("https://"))}
+
+
 COLUMN_TESTS = {"not_null": _not_null, "accepted_values": _accepted_values,
                 "boolean_values": _boolean_values, "ranges": _ranges,
                 "nonempty_strings": _nonempty_strings, "nonnegative_values": _nonnegative_values}
@@ -166,12 +173,7 @@ def staged_quality_by_seller(staged: DataFrame) -> DataFrame:
 
 
 def url_format_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    def checks(name, df):
-        if name not in (*SILVER_LIKE, "dim_product"):
-            return {}
-        u = F.col("product_url")
-        return {"product_url": u.isNotNull() & ~(u.startswith("http://") | u.startswith("https://"))}
-    return _column_counts(tables, checks)
+    return _column_counts(tables, _url_format)
 
 
 def unique_key_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -196,10 +198,8 @@ def relationship_counts(star: Star) -> DataFrame:
     Fact rows are first counted per key (map-side combine), so the join to
     the dimension sees one row per key however skewed the fact is.
     """
-    links = [("product_sk", star.dim_product), ("seller_sk", star.dim_seller),
-             ("date_id", star.dim_date), ("time_id", star.dim_time)]
     parts = []
-    for key, dim in links:
+    for key, dim in _links(star):
         per_key = star.fact_product.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         keys = (dim.select(key).filter(F.col(key).isNotNull()).distinct()
                 .withColumn("_found", F.lit(True)))
@@ -218,6 +218,52 @@ def relationship_counts(star: Star) -> DataFrame:
     return out
 
 
+# What names a row of each table to those who look a failure up.
+ROW_KEYS = {"silver": "product_url", "dim_product": "product_url", "dim_seller": "product_seller",
+            "dim_date": "date_id", "dim_time": "time_id", "fact_product": "fact_id"}
+
+
+def failing_rows(silver: DataFrame, star: Star) -> DataFrame:
+    """The rows behind the column, uniqueness and relationship tests.
+
+    Per table, test, column and row key: how many rows fail, and the smallest
+    of their values as text. All column tests of a table share one pass; rows
+    are combined per key before they are shuffled.
+    """
+    tables = checked_tables(silver, star)
+    column_tests = {**COLUMN_TESTS, "url_format": _url_format}
+    parts = []
+    for name, df in tables.items():
+        failures = [F.when(failed, _failure(test, c)) for test, rule in column_tests.items() for c, failed in rule(name, df).items()]
+        parts.append((name, df, F.explode(F.array_compact(F.array(*failures)))))
+    for name, columns in UNIQUE_KEYS.items():
+        for c in columns:
+            repeated = tables[name].where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1")
+            parts.append((name, tables[name].join(repeated, c, "left_semi"), _failure("unique_keys", c)))
+    fact = star.fact_product
+    for c, dimension in _links(star):
+        orphans = fact.select(c).distinct().join(dimension, c, "left_anti").where(F.col(c).isNotNull())
+        linkless = fact.join(orphans, c, "left_semi").unionByName(fact.where(F.col(c).isNull()))
+        parts.append(("fact_product", linkless, _failure("relationships", c)))
+    failing = [df.select(F.lit(name).alias("table_name"), F.col(ROW_KEYS[name]).cast("string").alias("row_key"), failure.alias("f"))
+               .groupBy("table_name", "f.test_name", "f.column_name", "row_key")
+               .agg(F.count("*").alias("failing_rows"), F.min("f.value").alias("failing_value")) for name, df, failure in parts]
+    out = failing[0]
+    for part in failing[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _failure(test: str, column: str) -> Column:
+    return F.struct(F.lit(test).alias("test_name"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"))
+
+
+def _links(star: Star) -> list[tuple[str, DataFrame]]:
+    """The fact's foreign keys with their dimensions."""
+    return [("product_sk", star.dim_product), ("seller_sk", star.dim_seller),
+            ("date_id", star.dim_date), ("time_id", star.dim_time)]
+
+
 def _rule_rows(df: DataFrame, key: str, rules: dict[str, Column]) -> DataFrame:
     flagged = df.select(key, F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r))
                                        for r, c in rules.items()]).alias("_r"))

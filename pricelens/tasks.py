@@ -524,6 +524,13 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     return qa.quality_suite(silver, star)
 
 
+def quality_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows behind every failed data test, stored in place of those of the run before."""
+    silver, star = _silver_and_star(spark, folder)
+    return _lasting(spark, "quality_failures", folder).store(qa.failing_rows(silver, star), replace=True).select(
+        "table_name", "test_name", "column_name", "row_key", "failing_rows", "failing_value")
+
+
 # ---------------------------------------------------------------- operational reports
 
 def seller_price_summary(spark: SparkSession, folder: str) -> DataFrame:
