@@ -4,11 +4,13 @@ The taxonomy tables are small configuration data. Their rows are
 read whole and turned into literal expressions: aliases into a map lookup, the ordered
 rules into one flat ``CASE WHEN rlike`` chain per level, and brand words into an
 ``IN`` list. The listings then resolve their labels with narrow projections and
-no join or shuffle, however large they are.
+no join or shuffle, however large they are. Only a large set of rules is joined:
+each distinct text meets the rules whose letters it contains, and no others.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,18 +26,28 @@ TITLE_TOKEN_STRATEGIES = ["title_only", "first_token", "name_first_token"]
 LLM_PENDING = "llm_pending"
 
 
-def normalised_aliases(aliases: DataFrame) -> DataFrame:
-    """One label per level and normalised alias; the smallest raw alias wins a tie."""
-    return (aliases
-            .withColumn("key", normalise_label(F.col("alias")))
-            .filter(F.col("key").isNotNull())
-            .groupBy("level", "key")
-            .agg(F.min_by("label", "alias").alias("label")))
+# Beyond so many rules, texts are joined to the rules that may fit them.
+MANY_RULES = 500
+GRAM = 3
 
 
-def normalised_brand_words(words: DataFrame) -> DataFrame:
-    return (words.select(normalise_label(F.col("word")).alias("word"))
-            .filter(F.col("word").isNotNull()).distinct())
+def required_text(pattern: str) -> str | None:
+    """Letters that every text matching ``pattern`` contains; None if none can be told.
+
+    Groups, classes and letters that may be absent are passed over.
+    """
+    if re.search(r"\(\?|\\[^bBsSdDwW\W]", pattern):
+        return None
+    plain = re.sub(r"\\.|\[[^\]]*\]", " ", pattern)
+    while "(" in plain:
+        plain, groups = re.subn(r"\([^()]*\)", " ", plain)
+        if not groups:
+            return None
+    if "|" in plain:
+        return None
+    runs = re.findall(r"[^\W\d_]+", re.sub(r"\w[?*{]", " ", plain))
+    longest = max(runs, key=len, default="")
+    return longest if len(longest) >= GRAM else None
 
 
 @dataclass
@@ -90,6 +102,34 @@ class Taxonomy:
             out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
         return F.lit(None).cast("string") if out is None else out
 
+    def rule_labels(self, texts: DataFrame) -> DataFrame:
+        """The labels that the rules give each distinct ``text``: one column per level, NULL where no rule fits.
+
+        Texts that no rule fits are left out.
+        """
+        rows = [(level, place, pattern, label, required_text(pattern))
+                for level, rules in self.rules.items() for place, (pattern, label) in enumerate(rules)]
+        rules = texts.sparkSession.createDataFrame(rows, "level string, place int, pattern string, label string, letters string")
+        grams = F.expr(f"explode(array_distinct(transform(sequence(1, length(text) - {GRAM - 1}), i -> substring(text, i, {GRAM}))))")
+        fitting = (texts.where(F.length("text") >= GRAM).select("text", grams.alias("gram"))
+                   .join(rules.withColumn("gram", F.substring("letters", 1, GRAM)), "gram").where("contains(text, letters)")
+                   .select("text", "level", "place", "pattern", "label"))
+        always = [F.struct(F.lit(level).alias("level"), F.lit(place).alias("place"), F.lit(pattern).alias("pattern"), F.lit(label).alias("label"))
+                  for level, place, pattern, label, letters in rows if letters is None]
+        if always:
+            fitting = fitting.unionByName(texts.select("text", F.inline(F.array(*always))))
+        first = [F.min(F.when(F.col("level") == level, F.struct("place", "label")))["label"].alias(level) for level in (CATEGORY, SUBCATEGORY)]
+        return fitting.where("rlike(text, pattern)").groupBy("text").agg(*first)
+
+    def _with_rule_labels(self, df: DataFrame, texts: list[str]) -> DataFrame:
+        """Adds ``_<level><text>``, the label of the level's first fitting rule, for each of the ``texts`` columns."""
+        distinct = df.select(F.explode(F.array(*texts)).alias("text")).where("text is not null").distinct()
+        labels = self.rule_labels(distinct)
+        for text in texts:
+            found = labels.select(F.col("text").alias(text), *[F.col(level).alias(f"_{level}{text}") for level in (CATEGORY, SUBCATEGORY)])
+            df = df.join(found, text, "left")
+        return df
+
     def is_brand_word(self, normalised: Column) -> Column:
         if not self.brand_words:
             return F.lit(False)
@@ -123,18 +163,26 @@ class Taxonomy:
             df = self.with_normalised_texts(df, category, subcategory, title)
         df = df.withColumns({"_m_cat": self.masked(F.col("_n_cat")),
                              "_m_sub": self.masked(F.col("_n_sub"))})
-        c, s, t = F.col("_m_cat"), F.col("_m_sub"), F.col("_n_title")
+        c, s = F.col("_m_cat"), F.col("_m_sub")
+        many = sum(map(len, self.rules.values())) > MANY_RULES
+        texts = ["_m_cat", "_m_sub", "_n_title"]
+        if many:
+            df = self._with_rule_labels(df, texts)
+
+        def rule(level: str, text: str) -> Column:
+            return F.col(f"_{level}{text}") if many else self.rule_of(level, F.col(text))
+
         df = df.withColumns({
             "category_label": F.coalesce(
-                self.alias_of(CATEGORY, c), self.rule_of(CATEGORY, c),
-                self.alias_of(CATEGORY, s), self.rule_of(CATEGORY, s),
-                self.rule_of(CATEGORY, t)),
+                self.alias_of(CATEGORY, c), rule(CATEGORY, "_m_cat"),
+                self.alias_of(CATEGORY, s), rule(CATEGORY, "_m_sub"),
+                rule(CATEGORY, "_n_title")),
             "subcategory_label": F.coalesce(
-                self.alias_of(SUBCATEGORY, s), self.rule_of(SUBCATEGORY, s),
-                self.alias_of(SUBCATEGORY, c), self.rule_of(SUBCATEGORY, c),
-                self.rule_of(SUBCATEGORY, t)),
+                self.alias_of(SUBCATEGORY, s), rule(SUBCATEGORY, "_m_sub"),
+                self.alias_of(SUBCATEGORY, c), rule(SUBCATEGORY, "_m_cat"),
+                rule(SUBCATEGORY, "_n_title")),
         })
-        df = df.drop("_m_cat", "_m_sub")
+        df = df.drop("_m_cat", "_m_sub", *[f"_{level}{text}" for level in (CATEGORY, SUBCATEGORY) for text in texts])
         return df.drop("_n_cat", "_n_sub", "_n_title") if added else df
 
     def with_brand(self, df: DataFrame, brand: str = "product_brand",

@@ -1,10 +1,11 @@
 """Each level of the category and brand cascades, and the star's choice of rows, on rows worked out by hand."""
 
 import datetime as dt
+import random
 
 import pytest
 
-from pricelens.operators.taxonomy import Taxonomy
+from pricelens.operators.taxonomy import Taxonomy, required_text
 from pricelens.plans import warehouse as wh
 
 ALIASES = [("category", "Tea", "Drinks"), ("subcategory", "GREEN &amp; tea", "Tea Bags")]
@@ -48,6 +49,33 @@ def test_brand_cascade(spark, taxonomy, brand, category, subcategory, strategy,
     assert taxonomy.with_brand(row).select("brand_label", "brand_source").first() == expected
 
 
+@pytest.mark.parametrize("pattern, letters", [
+    (r"\bair\s+fryers?\b", "fryer"), ("l.mp", None), ("lamps?", "lamp"), ("(tea|coffee) mug", "mug"), ("tea|coffee", None), ("(?i)tea", None),
+    ("[abc]ottle", "ottle"), (r"\u0074ea", None), ("te*apot", "apot"), ("((a|b)c)+x", None), ("شاي", "شاي"), (r"\(tea\)", "tea"), ("tea{0,2}pot", "pot"),
+])
+def test_required_text(pattern, letters):
+    assert required_text(pattern) == letters
+
+
+def test_many_rules_give_the_same_labels(spark, monkeypatch):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcde", k=rng.randint(2, 6))) for _ in range(80)]
+    forms = ["{}", r"\b{}s?\b", "{}|{}", "({}|x){}", ".{}$", "^{}", r"{}\s+{}"]
+    rules = [(level, place, rng.choice(forms).format(*rng.choices(words, k=2)), f"label {rng.randint(0, 30)}")
+             for level in ("category", "subcategory") for place in range(60)]
+    rules = spark.createDataFrame(rules, "level string, position int, pattern string, label string")
+    taxonomy = Taxonomy.from_tables(spark.createDataFrame(ALIASES, "level string, alias string, label string"), rules, spark.createDataFrame([("ab",)], "word string"))
+    text = lambda: rng.choice([None, "", "tea", " ".join(rng.choices(words, k=rng.randint(1, 4)))])
+    listings = spark.createDataFrame([(i, text(), text(), text()) for i in range(400)], "id long, product_category string, product_subcategory string, title string")
+
+    def labels():
+        return taxonomy.with_categories(listings).select("id", "category_label", "subcategory_label").orderBy("id").collect()
+
+    expected = labels()
+    monkeypatch.setattr("pricelens.operators.taxonomy.MANY_RULES", 0)
+    assert labels() == expected and len({row.category_label for row in expected}) > 10
+
+
 def staged(spark, rows):
     """Staged listings with the given fields; text fields not named are ``-`` and numbers are 0."""
     texts = {"product_name", "product_brand", "product_category", "product_subcategory", "product_url", "product_image_url",
