@@ -41,6 +41,9 @@ def title_labels(labelled: DataFrame) -> DataFrame:
     return titles.join(best, "title", "left")
 
 
+QUALITY = ["holdout_accuracy", "baseline_accuracy", "holdout_titles"]
+
+
 def _pipeline() -> Pipeline:
     words = RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{N}]+",
                            toLowercase=True, minTokenLength=2)
@@ -56,13 +59,16 @@ def train_and_predict(labelled: DataFrame) -> tuple[DataFrame, dict[str, float]]
     """Predicted categories for unlabelled titles, and held-out quality figures.
 
     ``labelled`` has ``title`` and ``category_label`` per listing row. Returns
-    ``(predictions, {"holdout_accuracy", "baseline_accuracy", ...})``.
+    ``(predictions, {"holdout_accuracy", "baseline_accuracy", ...})``; without
+    labelled titles to learn from there are no predictions.
     """
     titles = title_labels(labelled).withColumn(
         "_holdout", F.pmod(F.hash("title"), F.lit(HOLDOUT_MODULUS)) == 0).cache()
     known = titles.filter(F.col("label_text").isNotNull())
     train = known.filter(~F.col("_holdout"))
     test = known.filter(F.col("_holdout"))
+    if train.isEmpty():
+        return titles.select("title", F.col("label_text").alias("predicted_category")).limit(0), dict.fromkeys(QUALITY, 0.0)
     index = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
     model: PipelineModel = _pipeline().fit(index.transform(train))
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_category",
@@ -75,9 +81,7 @@ def train_and_predict(labelled: DataFrame) -> tuple[DataFrame, dict[str, float]]
         F.avg((F.col("label_text") == F.lit(majority.label_text if majority else None))
               .cast("double")).alias("base"),
         F.count(F.lit(1)).alias("n")).first()
-    metrics = {"holdout_accuracy": float(quality.acc or 0.0),
-               "baseline_accuracy": float(quality.base or 0.0),
-               "holdout_titles": float(quality.n)}
+    metrics = dict(zip(QUALITY, (float(quality.acc or 0.0), float(quality.base or 0.0), float(quality.n))))
     log.info("category model: %s", metrics)
     unknown = titles.filter(F.col("label_text").isNull()).select("title")
     predicted = to_text.transform(model.transform(unknown))

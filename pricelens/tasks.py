@@ -759,7 +759,11 @@ def listing_stream_silver(spark: SparkSession, folder: str) -> DataFrame:
     messages = st.read_message_stream(spark, _messages_glob(folder))
     st.run_bronze(messages, f"{base}/bronze", f"{base}/bronze_checkpoint")
     bronze = spark.readStream.schema(_bronze_schema(spark)).parquet(f"{base}/bronze")
-    st.run_silver(bronze, _inputs(spark, folder), f"{base}/silver", f"{base}/silver_checkpoint")
+    inputs = _inputs(spark, folder)
+    st.run_silver(bronze, inputs, f"{base}/silver", f"{base}/silver_checkpoint")
+    if spark.read.schema(_bronze_schema(spark)).parquet(f"{base}/bronze").where("seller is not null").isEmpty():
+        nothing = spark.createDataFrame([], _bronze_schema(spark))
+        return st.silver_from_bronze(nothing, inputs, _taxonomy(inputs), marketplace_names(inputs.feed_policy), 0).withColumn("batch_id", F.lit(0))
     return spark.read.parquet(f"{base}/silver")
 
 
@@ -799,8 +803,14 @@ def live_price_board(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- model training
 
 def category_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted categories for titles the cascade left unresolved, by a trained classifier."""
-    predicted, metrics = cm.train_and_predict(_labelled_combinations(_inputs(spark, folder)))
+    """Predicted categories for titles the cascade left unresolved, by a trained classifier.
+
+    Its accuracy on held-out titles, and that of always predicting the most
+    common label, are kept in the lasting table ``category_model_quality``.
+    """
+    predicted, quality = cm.train_and_predict(_labelled_combinations(_inputs(spark, folder)))
+    measured = spark.range(1).select(*[F.lit(value).alias(name) for name, value in quality.items()])
+    _lasting(spark, "category_model_quality", folder).store(measured, replace=True)
     return predicted
 
 
