@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.calendar import date_from_id
 from pricelens.plans.warehouse import SPINE_DAYS, SPINE_START, Star, time_spine
+from pricelens.session import written
 
 MEASURES = ["avg_product_price", "max_product_price", "min_product_price", "sum_of_discounts",
             "avg_discount_percentage", "total_products_listed", "fact_rows"]
@@ -116,11 +117,10 @@ def metrics(star: Star, group_by: list[str] | None = None, grain: str | None = N
     return result.select(*out_keys, *measures)
 
 
-def _observed_days(star: Star) -> DataFrame:
-    """Days of the spine between the first and last fact day, as ``date_day``."""
-    ends = star.fact_product.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
-    days = ends.select(F.explode(F.sequence(date_from_id(F.col("lo")), date_from_id(F.col("hi")))).alias("date_day"))
-    return days.join(time_spine(star.fact_product.sparkSession), "date_day")
+def _observed_days(days: DataFrame) -> DataFrame:
+    """Days of the spine between the first and last of the observed ``days`` (period_start), as ``date_day``."""
+    ends = days.agg(F.min("period_start").alias("lo"), F.max("period_start").alias("hi"))
+    return ends.select(F.explode(F.sequence("lo", "hi")).alias("date_day")).join(time_spine(days.sparkSession), "date_day")
 
 
 def _along(periods: DataFrame, values: DataFrame, period: str) -> DataFrame:
@@ -132,12 +132,14 @@ def _along(periods: DataFrame, values: DataFrame, period: str) -> DataFrame:
 
 def metrics_by_day(star: Star) -> DataFrame:
     """Daily metrics on the day spine between the first and last fact day."""
-    return _along(_observed_days(star), metrics(star, grain="day"), "date_day")
+    daily = written(metrics(star, grain="day"), "daily-metrics")
+    return _along(_observed_days(daily), daily, "date_day")
 
 
 def metrics_by_week(star: Star) -> DataFrame:
     """Weekly metrics (from Monday) over the days of the spine, weeks without facts included."""
-    weeks = _observed_days(star).select(F.to_date(F.trunc("date_day", "week")).alias("week_start")).distinct()
+    observed = star.fact_product.select(date_from_id(F.col("date_id")).alias("period_start"))
+    weeks = _observed_days(observed).select(F.to_date(F.trunc("date_day", "week")).alias("week_start")).distinct()
     day_number = F.datediff(date_from_id(F.col("date_id")), F.lit(SPINE_START).cast("date"))
     on_spine = replace(star, fact_product=star.fact_product.filter(day_number.between(0, SPINE_DAYS - 1)))
     return _along(weeks, metrics(on_spine, grain="week"), "week_start")

@@ -135,7 +135,12 @@ def finished(df: DataFrame, inputs: Inputs, taxonomy: Taxonomy, keys: list[str])
 
 
 def staged_listings(silver: DataFrame, as_of: dt.datetime = cal.AS_OF) -> DataFrame:
-    """Silver rows fit for the star schema, without exact repeats.
+    """Silver rows fit for the star schema, without exact repeats."""
+    return fit_for_star(silver, as_of).distinct()
+
+
+def fit_for_star(silver: DataFrame, as_of: dt.datetime = cal.AS_OF) -> DataFrame:
+    """Silver rows fit for the star schema. Repeats may stay: its tables keep one row per key.
 
     A row needs a product name, a seller and a category or subcategory. Dates
     after the as-of day are capped to it (the calendar keys are kept).
@@ -145,5 +150,4 @@ def staged_listings(silver: DataFrame, as_of: dt.datetime = cal.AS_OF) -> DataFr
             .filter(F.col("product_name").isNotNull() & F.col("product_seller").isNotNull()
                     & (F.col("product_category").isNotNull() | F.col("product_subcategory").isNotNull()))
             .withColumn("date", F.when(F.col("date") > cap, cap).otherwise(F.col("date")))
-            .drop("load_id")
-            .distinct())
+            .drop("load_id"))

@@ -9,6 +9,7 @@ named by ``spark.checkpoint.dir`` and return what they wrote, read back.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -268,8 +269,12 @@ def _silver_and_star(spark: SparkSession, folder: str) -> tuple[DataFrame, Star]
 
 
 def _derived(spark: SparkSession, folder: str, silver: DataFrame) -> Star:
-    """The star over a written staged table; each consumer derives only the tables it reads."""
-    return build_star(written(sv.staged_listings(silver), "staged"), holiday_calendar(spark, folder))
+    """The star over written silver rows; each consumer derives only the tables it reads.
+
+    Only the staged table drops repeated rows, so no other table waits for that shuffle.
+    """
+    rows = written(sv.fit_for_star(silver), "staged")
+    return replace(build_star(rows, holiday_calendar(spark, folder)), staged=rows.distinct())
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
