@@ -18,6 +18,7 @@ only members which that leaves unconnected are compared with the rest.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from xxhash import xxh3_64_intdigest
+from zstandard import compress, decompress
 
 from pricelens.llm.shared import WordMemo, ascii_words, connected_components, written
 
@@ -34,18 +36,15 @@ LONG_LIST = 48
 BLOCK = 1024
 COLUMNS = 4096
 
-_hashes = WordMemo(xxh3_64_intdigest)
 
-
-def shingle_set(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of all runs of ``words`` words.
+def shingle_set(tokens: list[bytes], words: int, hashes: WordMemo) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of all runs of ``words`` of the ``tokens``.
 
     A text with fewer words counts as one shorter shingle, one without words has none.
     """
-    tokens = ascii_words(text)
     if not tokens:
         return np.empty(0, np.int64)
-    hashed = np.fromiter(map(_hashes.__getitem__, tokens), np.uint64, len(tokens))
+    hashed = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
     size = min(words, len(tokens))
     mixed = np.full(len(hashed) - size + 1, size, np.uint64)
     for i in range(size):
@@ -56,11 +55,15 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 def _sketches(words: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordMemo(xxh3_64_intdigest)
+
+        def summary(text: str | None) -> tuple[int, int, np.ndarray]:
+            values = shingle_set(ascii_words(text), words, hashes)
+            return len(values), _digest(values), values[:SKETCH].copy()
+
         for batch in batches:
-            sets = [shingle_set(text, words) for text in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                "digest": [_digest(s) for s in sets], "sketch": [s[:SKETCH] for s in sets]})
+            found = pd.DataFrame(map(summary, batch["text"]), columns=["n_shingles", "digest", "sketch"], index=batch.index)
+            yield found.assign(doc_id=batch["doc_id"])
     return rows
 
 
@@ -70,21 +73,34 @@ def _digest(values: np.ndarray) -> int:
 
 def _full_sets(words: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordMemo(xxh3_64_intdigest)
         for batch in batches:
             yield pd.DataFrame({"rep": batch["doc_id"],
-                                "members": [shingle_set(text, words).tobytes() for text in batch["text"]]})
+                                "members": [shingle_set(ascii_words(text), words, hashes).tobytes() for text in batch["text"]]})
     return rows
 
 
-def _exact(threshold: int):
+def _packed_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words of whole texts, compressed: a third of the size of their shingle sets."""
+    for batch in batches:
+        yield pd.DataFrame({"rep": batch["doc_id"], "packed": [compress(b" ".join(ascii_words(text))) for text in batch["text"]]})
+
+
+def _exact(words: int, threshold: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordMemo(xxh3_64_intdigest)
+
+        @lru_cache(4)
+        def members(packed: bytes) -> np.ndarray:
+            return shingle_set(decompress(packed).split(), words, hashes)
+
+        def linked(left: bytes, right: bytes) -> bool:
+            x, y = members(left), members(right)
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            return 100 * both >= threshold * (len(x) + len(y) - both)
+
         for batch in batches:
-            keep = []
-            for left, right in zip(batch["members_a"], batch["members_b"]):
-                x, y = np.frombuffer(left, np.int64), np.frombuffer(right, np.int64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= threshold * (len(x) + len(y) - both))
-            yield batch.loc[keep, ["a", "b"]]
+            yield batch.loc[list(map(linked, batch["packed_a"], batch["packed_b"])), ["a", "b"]]
     return rows
 
 
@@ -108,6 +124,8 @@ def near_duplicates(documents: DataFrame, words: int = 4, threshold: int = 80) -
     links) and kept (whether it is the document's own). Null, empty and blank
     texts have no shingles and link with nothing; equal texts always share a
     component; an empty table gives an empty result. Other columns are ignored.
+    Rows that repeat an id count as one document in different versions. A row
+    without an id gets the component of its copies and is never kept.
     """
     sketched = written(
         documents.select("doc_id", "text").mapInPandas(
@@ -115,14 +133,14 @@ def near_duplicates(documents: DataFrame, words: int = 4, threshold: int = 80) -
     full = sketched.where("n_shingles > 0")
     classes = written(full.groupBy("digest", "n_shingles").agg(
         F.min("doc_id").alias("rep"), F.any_value("sketch").alias("sketch")), "text-classes")
-    links = _links(documents, classes, words, threshold)
+    links = _links(documents, classes.where("rep is not null"), words, threshold)
     components = connected_components(links)
     grouped = (full.select("doc_id", "digest", "n_shingles")
                .join(classes.select("digest", "n_shingles", "rep"), ["digest", "n_shingles"])
                .join(components, F.col("rep") == F.col("node"), "left")
                .select("doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id")))
     alone = sketched.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return grouped.union(alone).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return grouped.union(alone).withColumn("kept", F.expr("doc_id <=> component_id and doc_id is not null"))
 
 
 def _links(documents: DataFrame, classes: DataFrame, words: int, threshold: int) -> DataFrame:
@@ -200,10 +218,11 @@ def _rarest_values(classes: DataFrame) -> DataFrame:
     ``df`` is the number of classes that retain the value, ``weight`` tells how
     common the values of the class are together.
     """
-    values = classes.select("rep", "n_shingles", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    values = classes.select("rep", "n_shingles", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     mine = Window.partitionBy("rep")
     return (values.join(common, "value")
+            .withColumn("kept", F.least("n_shingles", F.lit(SKETCH)))
             .withColumn("rank", F.row_number().over(mine.orderBy("df", "value")))
             .withColumn("single", F.col("kept") - F.count("*").over(mine))
             .withColumn("weight", F.sum("df").over(mine) / F.col("kept"))
@@ -215,7 +234,7 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, threshold: in
     """The pairs (a, b) whose full shingle sets reach the threshold."""
     pairs = written(pairs, "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(documents.select("doc_id", "text").join(involved, "doc_id").mapInPandas(
-        _full_sets(words), "rep long, members binary"), "shingle-sets")
-    side = lambda c: sets.select(F.col("rep").alias(c), F.col("members").alias(f"members_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_exact(threshold), "a long, b long")
+    texts = written(documents.select("doc_id", "text").join(involved, "doc_id").mapInPandas(
+        _packed_texts, "rep long, packed binary"), "packed-texts")
+    side = lambda c: texts.select(F.col("rep").alias(c), F.col("packed").alias(f"packed_{c}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_exact(words, threshold), "a long, b long")

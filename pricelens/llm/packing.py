@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -34,16 +34,8 @@ MARKED = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]{1,8})")
 # The tokenizer's white space leaves out the separators U+001C to U+001F, which have ids.
 WORDS = re.compile(r"[\S\x1c-\x1f]+")
 
-_encoders: dict[str, WordMemo] = {}
-
-
-def _encoder(path: str) -> WordMemo:
-    """Token ids of single words as little-endian bytes; the tokenizer drops white space."""
-    if path not in _encoders:
-        _encoders[path] = WordMemo(word_encoder(path))
-    return _encoders[path]
-
 
+@cache
 def word_encoder(path: str) -> Callable[[str], bytes]:
     """A function from a word to its ids, as the tokenizer at ``path`` gives them.
 
@@ -52,12 +44,11 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     nearly all, these steps are trivial and the pieces are asked for directly.
     """
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     model = tokenizer.model
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     spelled = dict(zip((b for b in range(256) if b not in printable), range(256, 512)))
 
-    @cache
+    @lru_cache(100_000)
     def marks(run: str) -> list[int]:
         return tokenizer.encode(run, add_special_tokens=False).ids
 
@@ -80,7 +71,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer_path: str, end_id: int = 1,
     Returns doc_id, start, length, ids_crc32 and doc_tokens per piece.
     """
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = _encoder(tokenizer_path).__getitem__, np.array([end_id], "<u4").tobytes()
+        encode, end = WordMemo(word_encoder(tokenizer_path)).__getitem__, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -18,21 +18,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 class WordMemo(dict):
-    """Values of words, each computed once per worker; emptied when it holds ``limit`` words.
+    """Values of words, each computed once; emptied when it holds ``limit`` words.
 
     Word frequencies are steep, so a bounded table answers nearly every lookup
-    and the work per text is one dictionary lookup per word.
+    and the work per text is one dictionary lookup per word. Words over
+    ``longest`` characters are never kept, so the table's size in bytes is
+    bounded too. Make one for each task: its memory is free when the task ends.
     """
 
-    def __init__(self, compute: Callable, limit: int = 600_000):
+    def __init__(self, compute: Callable, limit: int = 200_000, longest: int = 64):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        self.longest = longest
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = self.compute(word)
+        value = self.compute(word)
+        if len(word) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
         return value
 
 

@@ -71,6 +71,14 @@ def test_near_documents_match_brute_force(spark, copies):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_near_documents_with_repeated_and_missing_ids(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
+    rows = [(7, text), (7, text), (7, "something else that shares the id"), (None, text), (None, "no copy of this one has an id"), (9, text + " more")]
+    found = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in found) == [
+        ("7", "7", True)] * 3 + [("9", "7", False), ("None", "7", False), ("None", "None", False)]
+
+
 def test_near_documents_of_an_empty_table(spark):
     assert near_text.near_duplicates(documents(spark, [None]).limit(0)).count() == 0
 
@@ -201,7 +209,7 @@ def test_token_counts_include_white_space(spark):
 
 
 def test_packing_holds_every_token_once(spark, copies):
-    copies = [*copies, "a\x1cb \x1d c\x1e\x1fd."]
+    copies = [*copies, "a\x1cb \x1d c\x1e\x1fd.", "One<|endoftext|>two <|startoftext|> <|End|>"]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack(documents(spark, copies), path).toPandas()
     tokenizer = Tokenizer.from_file(path)
