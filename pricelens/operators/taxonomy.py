@@ -1,11 +1,12 @@
 """Category, subcategory and brand resolution from aliases, ordered rules and brand words.
 
-The taxonomy tables are small configuration data. Their rows are
-read whole and turned into literal expressions: aliases into a map lookup, the ordered
+The taxonomy tables are usually small configuration data. Their rows then
+turn into literal expressions: aliases into a map lookup, the ordered
 rules into one flat ``CASE WHEN rlike`` chain per level, and brand words into an
-``IN`` list. The listings then resolve their labels with narrow projections and
-no join or shuffle, however large they are. Only a large set of rules is joined:
-each distinct text meets the rules whose letters it contains, and no others.
+``IN`` list. The listings resolve their labels with narrow projections and
+no join or shuffle, however large they are. Large tables are joined instead:
+each distinct text meets the rules whose letters it contains, and no others;
+aliases and brand words stay one table that the category texts look up.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LLM_PENDING = "llm_pending"
 # Beyond so many rules, texts are joined to the rules that may fit them.
 MANY_RULES = 500
 GRAM = 3
+# Beyond so many aliases and brand words, category texts are joined to them.
+MANY_WORDS = 5_000
 
 
 def required_text(pattern: str) -> str | None:
@@ -50,49 +53,63 @@ def required_text(pattern: str) -> str | None:
     return longest if len(longest) >= GRAM else None
 
 
+def known_words(aliases: DataFrame, brand_words: DataFrame) -> DataFrame:
+    """Aliases and brand words by their normalised text: word, category, subcategory, is_brand."""
+    none = F.lit(None).cast("string")
+    words = (aliases.select(normalise_label(F.col("alias")).alias("word"), "level", "alias", "label", F.lit(False).alias("is_brand"))
+             .unionByName(brand_words.select(normalise_label(F.col("word")).alias("word"), none.alias("level"), none.alias("alias"), none.alias("label"),
+                                             F.lit(True).alias("is_brand"))))
+    labels = [F.min(F.when(F.col("level") == level, F.struct("alias", "label")))["label"].alias(level) for level in (CATEGORY, SUBCATEGORY)]
+    return words.where("word is not null").groupBy("word").agg(*labels, F.bool_or("is_brand").alias("is_brand"))
+
+
+# What is known of a category text lies beside it, whether masked or not.
+KNOWN = {"_n_cat": "_known_cat", "_m_cat": "_known_cat", "_n_sub": "_known_sub", "_m_sub": "_known_sub"}
+MATCH_TEXTS = ["_n_cat", "_n_sub", "_n_title", "_known_cat", "_known_sub"]
+
+
 @dataclass
 class Taxonomy:
-    """Literal lookups built from the taxonomy tables."""
+    """Lookups built from the taxonomy tables.
+
+    ``words`` holds aliases and brand words when they are too many for literals:
+    per normalised ``word`` its category, subcategory and whether it is a brand.
+    """
 
     aliases: dict[str, dict[str, str]]
     rules: dict[str, list[tuple[str, str]]]
     brand_words: list[str]
+    words: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, aliases: DataFrame, rules: DataFrame, brand_words: DataFrame) -> "Taxonomy":
-        """Reads the three small tables once each.
+        """Reads the three tables once each; of aliases and brand words at most ``MANY_WORDS`` reach the driver.
 
         Normalisation runs in Spark, so aliases and brand words are matched by
-        exactly the expression applied to the listings; picking one label per
-        alias and ordering the rules is done on the collected rows.
+        exactly the expression applied to the listings. Of aliases with the same
+        normalised text, the smallest gives the label.
         """
-        alias_rows = aliases.select(
-            "level", normalise_label(F.col("alias")).alias("key"), "alias", "label").collect()
-        best: dict[tuple[str, str], tuple[str, str]] = {}
-        for r in alias_rows:
-            if r.key is None:
-                continue
-            k = (r.level, r.key)
-            if k not in best or r.alias.encode("utf-8") < best[k][0].encode("utf-8"):
-                best[k] = (r.alias, r.label)
-        alias_map: dict[str, dict[str, str]] = {CATEGORY: {}, SUBCATEGORY: {}}
-        for (level, key), (_, label) in best.items():
-            alias_map.setdefault(level, {})[key] = label
+        words = known_words(aliases, brand_words)
+        entries = words.limit(MANY_WORDS + 1).collect()
+        many = len(entries) > MANY_WORDS
+        alias_map = {level: {} if many else {r.word: r[level] for r in entries if r[level] is not None} for level in (CATEGORY, SUBCATEGORY)}
         rule_map: dict[str, list[tuple[str, str]]] = {CATEGORY: [], SUBCATEGORY: []}
         seen = set()
         for r in sorted(rules.collect(), key=lambda r: (r.level, r.position)):
             if (r.level, r.position) not in seen:
                 seen.add((r.level, r.position))
                 rule_map.setdefault(r.level, []).append((r.pattern, r.label))
-        words = brand_words.select(normalise_label(F.col("word")).alias("word")).collect()
-        return cls(alias_map, rule_map, sorted({r.word for r in words if r.word is not None}))
+        return cls(alias_map, rule_map, [] if many else sorted(r.word for r in entries if r.is_brand), words if many else None)
 
-    def alias_of(self, level: str, text: Column) -> Column:
+    def alias_of(self, level: str, text: str) -> Column:
+        """Label of the alias that the column ``text``, _m_cat or _m_sub, equals."""
+        if self.words is not None:
+            return F.when(F.col(text).isNotNull(), F.col(f"{KNOWN[text]}.{level}"))
         entries = self.aliases.get(level) or {}
         if not entries:
             return F.lit(None).cast("string")
         m = F.create_map(*[F.lit(x) for kv in sorted(entries.items()) for x in kv])
-        return F.try_element_at(m, text)
+        return F.try_element_at(m, F.col(text))
 
     def rule_of(self, level: str, text: Column) -> Column:
         """Label of the first rule, in position order, matching anywhere in the text."""
@@ -130,24 +147,35 @@ class Taxonomy:
             df = df.join(found, text, "left")
         return df
 
-    def is_brand_word(self, normalised: Column) -> Column:
+    def is_brand_word(self, text: str) -> Column:
+        """Whether the column ``text``, _n_cat or _n_sub, is a brand word."""
+        if self.words is not None:
+            return F.coalesce(F.col(f"{KNOWN[text]}.is_brand"), F.lit(False))
         if not self.brand_words:
             return F.lit(False)
-        return F.coalesce(normalised.isin(*self.brand_words), F.lit(False))
+        return F.coalesce(F.col(text).isin(*self.brand_words), F.lit(False))
 
-    def masked(self, normalised: Column) -> Column:
+    def masked(self, text: str) -> Column:
         """Normalised category text, or NULL when it is really a brand name."""
-        return F.when(~self.is_brand_word(normalised), normalised)
+        return F.when(~self.is_brand_word(text), F.col(text))
 
     def with_normalised_texts(self, df: DataFrame, category: str = "product_category",
                               subcategory: str = "product_subcategory",
                               title: str = "title") -> DataFrame:
-        """Adds the match texts ``_n_cat``, ``_n_sub`` and ``_n_title``, computed once."""
-        return df.withColumns({
+        """Adds the match texts ``_n_cat``, ``_n_sub`` and ``_n_title``, computed once.
+
+        With many aliases, ``_known_cat`` and ``_known_sub`` hold what is known of the category texts.
+        """
+        df = df.withColumns({
             "_n_cat": normalise_label(F.col(category)),
             "_n_sub": normalise_label(F.col(subcategory)),
             "_n_title": normalise_label(F.col(title)),
         })
+        if self.words is not None:
+            for text in ("_n_cat", "_n_sub"):
+                entry = F.struct(CATEGORY, SUBCATEGORY, "is_brand").alias(KNOWN[text])
+                df = df.join(self.words.select(F.col("word").alias(text), entry), text, "left")
+        return df
 
     def with_categories(self, df: DataFrame, category: str = "product_category",
                         subcategory: str = "product_subcategory",
@@ -161,9 +189,7 @@ class Taxonomy:
         added = "_n_cat" not in df.columns
         if added:
             df = self.with_normalised_texts(df, category, subcategory, title)
-        df = df.withColumns({"_m_cat": self.masked(F.col("_n_cat")),
-                             "_m_sub": self.masked(F.col("_n_sub"))})
-        c, s = F.col("_m_cat"), F.col("_m_sub")
+        df = df.withColumns({"_m_cat": self.masked("_n_cat"), "_m_sub": self.masked("_n_sub")})
         many = sum(map(len, self.rules.values())) > MANY_RULES
         texts = ["_m_cat", "_m_sub", "_n_title"]
         if many:
@@ -174,16 +200,16 @@ class Taxonomy:
 
         df = df.withColumns({
             "category_label": F.coalesce(
-                self.alias_of(CATEGORY, c), rule(CATEGORY, "_m_cat"),
-                self.alias_of(CATEGORY, s), rule(CATEGORY, "_m_sub"),
+                self.alias_of(CATEGORY, "_m_cat"), rule(CATEGORY, "_m_cat"),
+                self.alias_of(CATEGORY, "_m_sub"), rule(CATEGORY, "_m_sub"),
                 rule(CATEGORY, "_n_title")),
             "subcategory_label": F.coalesce(
-                self.alias_of(SUBCATEGORY, s), rule(SUBCATEGORY, "_m_sub"),
-                self.alias_of(SUBCATEGORY, c), rule(SUBCATEGORY, "_m_cat"),
+                self.alias_of(SUBCATEGORY, "_m_sub"), rule(SUBCATEGORY, "_m_sub"),
+                self.alias_of(SUBCATEGORY, "_m_cat"), rule(SUBCATEGORY, "_m_cat"),
                 rule(SUBCATEGORY, "_n_title")),
         })
         df = df.drop("_m_cat", "_m_sub", *[f"_{level}{text}" for level in (CATEGORY, SUBCATEGORY) for text in texts])
-        return df.drop("_n_cat", "_n_sub", "_n_title") if added else df
+        return df.drop(*MATCH_TEXTS) if added else df
 
     def with_brand(self, df: DataFrame, brand: str = "product_brand",
                    category: str = "product_category", subcategory: str = "product_subcategory",
@@ -201,8 +227,8 @@ class Taxonomy:
                        leading_token(F.col("_n_title")))
         df = df.withColumns({
             "_b0": normalise_label(F.col(brand)),
-            "_b1": F.when(self.is_brand_word(n_cat), n_cat),
-            "_b2": F.when(self.is_brand_word(n_sub), n_sub),
+            "_b1": F.when(self.is_brand_word("_n_cat"), n_cat),
+            "_b2": F.when(self.is_brand_word("_n_sub"), n_sub),
             "_b3": token,
         })
         b0, b1, b2, b3 = (F.col(x) for x in ("_b0", "_b1", "_b2", "_b3"))
@@ -215,11 +241,11 @@ class Taxonomy:
                              .otherwise(F.lit(LLM_PENDING))),
         })
         df = df.drop("_b0", "_b1", "_b2", "_b3")
-        return df.drop("_n_cat", "_n_sub", "_n_title") if added else df
+        return df.drop(*MATCH_TEXTS) if added else df
 
     def with_labels(self, df: DataFrame) -> DataFrame:
         """Brand, category and subcategory labels from shared match texts."""
         df = self.with_normalised_texts(df)
         df = self.with_brand(df)
         df = self.with_categories(df)
-        return df.drop("_n_cat", "_n_sub", "_n_title")
+        return df.drop(*MATCH_TEXTS)

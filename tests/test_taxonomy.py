@@ -76,6 +76,30 @@ def test_many_rules_give_the_same_labels(spark, monkeypatch):
     assert labels() == expected and len({row.category_label for row in expected}) > 10
 
 
+def test_many_aliases_give_the_same_labels(spark, monkeypatch):
+    rng = random.Random(5)
+    words = [f"word{i}" for i in range(60)]
+    aliases = [(rng.choice(["category", "subcategory"]), rng.choice([w, w.upper(), f" {w} "]), f"label {i}") for i, w in enumerate(words * 3)]
+    tables = [spark.createDataFrame([*aliases, ("category", "n/a", "Never"), ("category", None, "Never")], "level string, alias string, label string"),
+              spark.createDataFrame(RULES, "level string, position int, pattern string, label string"),
+              spark.createDataFrame([(w,) for w in [*words[:9], words[0].upper(), "zenora", None]], "word string")]
+    text = lambda: rng.choice([None, "", "N/A", "lamp", "Zenora", *words[:40]])
+    listings = spark.createDataFrame([(i, text(), text(), text(), None, "title_only") for i in range(500)],
+                                     "id long, product_category string, product_subcategory string, title string, product_brand string, brand_strategy string")
+
+    def labelled():
+        taxonomy = Taxonomy.from_tables(*tables)
+        df = taxonomy.with_labels(listings)
+        return taxonomy, df.columns, df.orderBy("id").select("id", "category_label", "subcategory_label", "brand_label", "brand_source").collect()
+
+    literal, columns, expected = labelled()
+    monkeypatch.setattr("pricelens.operators.taxonomy.MANY_WORDS", 10)
+    joined, joined_columns, found = labelled()
+    assert literal.words is None and joined.words is not None and not joined.brand_words and not joined.aliases["category"]
+    assert found == expected and sorted(joined_columns) == sorted(columns)
+    assert len({r.category_label for r in expected}) > 10 and "category_brand_noise" in {r.brand_source for r in expected}
+
+
 def staged(spark, rows):
     """Staged listings with the given fields; text fields not named are ``-`` and numbers are 0."""
     texts = {"product_name", "product_brand", "product_category", "product_subcategory", "product_url", "product_image_url",
