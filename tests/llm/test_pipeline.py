@@ -23,3 +23,10 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, small):
             (None, "and one more without an id of its own"), (4, ""), (4, ""), (5, None), (None, text)]
     kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), small).collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], *rows[3:7], rows[8]]))
+
+
+def test_benchmark_items_go_whatever_their_id(spark, small):
+    item = spark.read.parquet(os.path.join(small, "benchmark.parquet")).where("length(text) > 80").first().text
+    rows = [(1, "a clean text"), (1, f"before {item} after"), (None, item), (None, "another clean text"), (2, None), (3, item.upper())]
+    kept = corpus_pipeline.without_benchmark_items(spark, spark.createDataFrame(rows, "doc_id long, text string"), small).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[3], rows[4]]))
