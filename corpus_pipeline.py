@@ -23,13 +23,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return judged.where("not rejected").select(*docs.columns)
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column row_key that tells rows apart, since ids may repeat or be null."""
+    return written(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first row of each group of near-duplicates over runs of five words.
 
-    Rows are told apart by a key of their own, since ids may repeat or be null.
     Rows without words are alike only if they share an id.
     """
-    rows = written(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    rows = _with_row_keys(docs)
     groups = near_text.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), words=5, threshold=80)
     grouped = groups.withColumnRenamed("doc_id", "row_key").join(rows.select("row_key", "doc_id"), "row_key")
     blank_id = F.expr("if(n_shingles = 0, doc_id, null)")
@@ -40,8 +44,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontaminate.contaminated(docs, read_table(spark, folder, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti")
+    rows = _with_row_keys(docs)
+    leaks = decontaminate.contaminated(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
