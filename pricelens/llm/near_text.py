@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -54,16 +55,19 @@ def shingle_set(tokens: list[bytes], words: int, hashes: WordMemo) -> np.ndarray
 
 
 def _sketches(words: int):
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts leave their Arrow batch one by one, so that a worker never holds a batch twice."""
         hashes = WordMemo(xxh3_64_intdigest)
-
-        def summary(text: str | None) -> tuple[int, int, np.ndarray]:
-            values = shingle_set(ascii_words(text), words, hashes)
-            return len(values), _digest(values), values[:SKETCH].copy()
-
         for batch in batches:
-            found = pd.DataFrame(map(summary, batch["text"]), columns=["n_shingles", "digest", "sketch"], index=batch.index)
-            yield found.assign(doc_id=batch["doc_id"])
+            sizes, digests, sketches = [], [], []
+            for text in batch["text"]:
+                values = shingle_set(ascii_words(text.as_py()), words, hashes)
+                sizes.append(len(values))
+                digests.append(_digest(values))
+                sketches.append(values[:SKETCH].copy())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "sketch"])
     return rows
 
 
@@ -128,7 +132,7 @@ def near_duplicates(documents: DataFrame, words: int = 4, threshold: int = 80) -
     without an id gets the component of its copies and is never kept.
     """
     sketched = written(
-        documents.select("doc_id", "text").mapInPandas(
+        documents.select("doc_id", "text").mapInArrow(
             _sketches(words), "doc_id long, n_shingles long, digest long, sketch array<long>"), "sketches")
     full = sketched.where("n_shingles > 0")
     classes = written(full.groupBy("digest", "n_shingles").agg(
