@@ -322,3 +322,14 @@ def test_likelihoods_follow_contexts_of_any_length(spark):
         rows = suffix_tree.score(documents(spark, scored), words, tree, frequent).orderBy("doc_id").collect()
         assert [r.score for r in rows] == pytest.approx([expected(t)[0] for t in scored])
     assert rows[0].score > rows[1].score + 1
+
+
+def test_only_repeated_sequences_become_rows(spark):
+    table = documents(spark, ["a b c", "a b d", "e f"])
+    words = suffix_tree.word_counts(table).where("count > 1")
+    rows = suffix_tree._followers(table, 1, 2, None, words, None, parts=3).collect()
+    start, a, b = (np.array([suffix_tree._hash(word)]) for word in (suffix_tree.START, b"a", b"b"))
+    first, second = suffix_tree._joined(start, a), suffix_tree._joined(a, b)
+    totals = [(start, 0, 0, 3), (a, 0, 0, 2), (b, 0, 0, 2), (first, 0, 0, 2), (second, 0, 0, 2)]
+    repeated = [(start, first, a, 2), (a, second, b, 2), (first, suffix_tree._joined(first, second), second, 2)]
+    assert sorted(map(tuple, rows)) == sorted(tuple(int(np.ravel(value)[0]) for value in row) for row in totals + repeated)
