@@ -30,25 +30,16 @@ def parsed_utc(raw: Column) -> Column:
     Text without an offset is taken as UTC, whatever its time-zone label says.
     """
     t = F.trim(raw)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, SCRAPE_TIME, i)
-
-    ok = t.rlike(SCRAPE_TIME) & (part(6).try_cast("int") < 60)
-    frac = F.substring(F.concat(F.regexp_extract(t, SCRAPE_TIME, 7), F.lit("0000000")), 2, 6)
-    seconds = (part(6).try_cast("int").cast("decimal(8,6)")
-               + (frac.try_cast("int") / F.lit(1000000)).cast("decimal(8,6)")).cast("decimal(8,6)")
-    wall = F.try_make_timestamp_ntz(part(1).try_cast("int"), part(2).try_cast("int"),
-                                    part(3).try_cast("int"), part(4).try_cast("int"),
-                                    part(5).try_cast("int"), seconds)
-    off = part(8)
+    # Text that fits the pattern has its date and time at fixed places; few texts have more.
+    wall = F.substring(t, 1, 19).try_cast("timestamp_ntz")
+    rest = F.substring(t, 20, 2**31 - 1)
+    frac = F.rpad(F.regexp_extract(rest, r"^\.(\d+)", 1), 6, "0").try_cast("int")
+    off = F.regexp_extract(rest, r"([+-]\d{2}:\d{2})$", 1)
     sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_minutes = F.when(
-        (off == "Z") | (off == ""), F.lit(0)
-    ).otherwise(sign * (F.substring(off, 2, 2).try_cast("int") * 60
-                        + F.substring(off, 5, 2).try_cast("int")))
-    utc = F.timestamp_add("MINUTE", -off_minutes, wall)
-    return F.when(ok, utc)
+    off_minutes = F.when(off == "", F.lit(0)).otherwise(
+        sign * (F.substring(off, 2, 2).try_cast("int") * 60 + F.substring(off, 5, 2).try_cast("int")))
+    exact = F.timestamp_add("MINUTE", -off_minutes, F.timestamp_add("MICROSECOND", frac, wall))
+    return F.when(t.rlike(SCRAPE_TIME), F.when(rest == "", wall).otherwise(exact))
 
 
 EPOCH = "1970-01-01 00:00:00"

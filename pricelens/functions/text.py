@@ -60,19 +60,20 @@ def normalise_label(c: Column | str) -> Column:
     text and ``N/A`` give NULL.
     """
     c = col_of(c)
-    t = F.regexp_replace(F.regexp_replace(_unmarked(c), r"[/_,|\-]+", " "), "&", " & ")
-    t = _only(t, r"a-z0-9\s&'")
+    t = _only(F.replace(_unmarked(c), F.lit("&"), F.lit(" & ")), "a-z0-9&'")
     return F.when(~is_null_like(c) & ~is_null_like(t), t)
 
 
 def _unmarked(c: Column) -> Column:
     """Trimmed lower-case text with ampersand entities and plus signs spelled out."""
-    return F.regexp_replace(F.regexp_replace(F.lower(F.trim(c)), "&amp;(amp;)?", "&"), r"\+", " plus ")
+    t = F.lower(F.trim(c))
+    t = F.when(t.contains("&amp;"), F.regexp_replace(t, "&amp;(amp;)?", "&")).otherwise(t)
+    return F.replace(t, F.lit("+"), F.lit(" plus "))
 
 
 def _only(c: Column, characters: str) -> Column:
     """The text with all but the given characters turned into single spaces."""
-    return F.trim(F.regexp_replace(F.regexp_replace(c, f"[^{characters}]", " "), r"\s+", " "))
+    return F.trim(F.regexp_replace(c, f"[^{characters}]+", " "))
 
 
 def title_case(c: Column | str) -> Column:
@@ -85,7 +86,7 @@ def name_key(c: Column | str) -> Column:
 
     Arabic letters (U+0600 to U+06FF) count, so Arabic titles keep distinct keys.
     """
-    return F.coalesce(_only(_unmarked(col_of(c)), "a-z0-9_\\s&'\\x{0600}-\\x{06FF}"), F.lit(""))
+    return F.coalesce(_only(_unmarked(col_of(c)), "a-z0-9_&'\\x{0600}-\\x{06FF}"), F.lit(""))
 
 
 # Words that state a size when they follow a number, and a pack when they precede one.

@@ -112,10 +112,15 @@ class Taxonomy:
         return F.try_element_at(m, F.col(text))
 
     def rule_of(self, level: str, text: Column) -> Column:
-        """Label of the first rule, in position order, matching anywhere in the text."""
+        """Label of the first rule, in position order, matching anywhere in the text.
+
+        A text without the letters that a rule needs isn't searched for its pattern.
+        """
         out = None
         for pattern, label in self.rules.get(level) or []:
-            cond = F.coalesce(text.rlike(pattern), F.lit(False))
+            letters = required_text(pattern)
+            fits = text.rlike(pattern) if letters is None else text.contains(letters) & text.rlike(pattern)
+            cond = F.coalesce(fits, F.lit(False))
             out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
         return F.lit(None).cast("string") if out is None else out
 

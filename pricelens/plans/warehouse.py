@@ -33,6 +33,11 @@ FACT_VALUES = [
     "product_discount_percentage", "product_has_discount", "product_availability",
     "product_count", "product_weight", "product_measuring_unit",
 ]
+# What the dimensions and the fact read of the staged table.
+STAR_INPUTS = list(dict.fromkeys([
+    "product_url", "product_seller", "product_is_marketplace_seller", "date_id", "time_id",
+    "timestamp_timezone", *PRODUCT_ATTRIBUTES, *FACT_VALUES,
+]))
 TABLES = ["staged_listings", "dim_product", "dim_seller", "dim_date", "dim_time", "fact_product"]
 
 

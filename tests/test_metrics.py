@@ -4,10 +4,11 @@ import datetime as dt
 
 import pytest
 
+from pricelens import tasks
 from pricelens.operators.imputation import BRAND, CATEGORY, SUBCATEGORY, fill_from_lookup
 from pricelens.plans import metrics as mx
 from pricelens.plans.category_model import train_and_predict
-from pricelens.plans.warehouse import Star
+from pricelens.plans.warehouse import STAR_INPUTS, Star
 
 FACTS = [  # product, seller, date, time, price, discount, percentage, pieces, available, discounted
     ("p1", "s1", 20260101, 90000, 10.0, 2.0, 20.0, 1.0, 1, 1),
@@ -76,3 +77,8 @@ def test_values_filled_into_listings(spark):
 def test_no_labels_no_predictions(spark):
     predicted, quality = train_and_predict(spark.createDataFrame([("a lamp", None), (None, None)], "title string, category_label string"))
     assert predicted.count() == 0 and predicted.columns == ["title", "predicted_category"] and quality["holdout_titles"] == 0
+
+
+def test_metrics_work_out_only_the_columns_they_read(spark, small):
+    assert tasks._star(spark, small).staged.columns == STAR_INPUTS
+    assert set(tasks._star(spark, small, with_staged=True).staged.columns) > set(STAR_INPUTS)
