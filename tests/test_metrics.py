@@ -82,3 +82,8 @@ def test_no_labels_no_predictions(spark):
 def test_metrics_work_out_only_the_columns_they_read(spark, small):
     assert tasks._star(spark, small).staged.columns == STAR_INPUTS
     assert set(tasks._star(spark, small, with_staged=True).staged.columns) > set(STAR_INPUTS)
+
+
+def test_checks_read_the_star_from_stored_silver(spark, small):
+    silver, star = tasks._silver_and_star(spark, small)
+    assert set(star.dim_seller.inputFiles()) == set(silver.inputFiles())
