@@ -7,6 +7,7 @@ with ANSI mode on or off and in any session time zone.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,6 +24,9 @@ NULL_TOKENS = [
 # exponent, with surrounding white space allowed.
 NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
+# Written out, not as ranges: Java finds listed characters with a single table lookup.
+LETTERS = string.ascii_lowercase + string.digits
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,7 +64,7 @@ def normalise_label(c: Column | str) -> Column:
     text and ``N/A`` give NULL.
     """
     c = col_of(c)
-    t = _only(F.replace(_unmarked(c), F.lit("&"), F.lit(" & ")), "a-z0-9&'")
+    t = _only(F.replace(_unmarked(c), F.lit("&"), F.lit(" & ")), LETTERS + "&'")
     return F.when(~is_null_like(c) & ~is_null_like(t), t)
 
 
@@ -86,7 +90,7 @@ def name_key(c: Column | str) -> Column:
 
     Arabic letters (U+0600 to U+06FF) count, so Arabic titles keep distinct keys.
     """
-    return F.coalesce(_only(_unmarked(col_of(c)), "a-z0-9_&'\\x{0600}-\\x{06FF}"), F.lit(""))
+    return F.coalesce(_only(_unmarked(col_of(c)), LETTERS + "_&'\\x{0600}-\\x{06FF}"), F.lit(""))
 
 
 # Words that state a size when they follow a number, and a pack when they precede one.
@@ -102,14 +106,15 @@ def class_key_from_name_key(key: Column | str, size_units: Sequence[str] = SIZE_
     """
     key = col_of(key)
     number = r"[0-9]+(\.[0-9]+)?"
+    # Looking for a digit first spares most places the slower search for a word's edge.
     variable_parts = (
-        rf"{number}\s*({'|'.join(size_units)})",
-        rf"({'|'.join(pack_words)})\s*(of)?\s*[0-9]+",
-        number,
+        rf"(?=[0-9])\b({number}\s*({'|'.join(size_units)}))\b",
+        rf"\b(({'|'.join(pack_words)})\s*(of)?\s*[0-9]+)\b",
+        rf"(?=[0-9])\b({number})\b",
     )
     product = key
     for part in variable_parts:
-        product = F.regexp_replace(product, rf"\b({part})\b", " ")
+        product = F.regexp_replace(product, part, " ")
     return F.coalesce(empty_as_null(F.trim(F.regexp_replace(product, r"\s+", " "))), key)
 
 
@@ -119,5 +124,5 @@ def class_key(c: Column | str) -> Column:
 
 def leading_token(normalised: Column | str) -> Column:
     """Leading run of a-z, 0-9 and ' of normalised text, if two or more long."""
-    tok = F.regexp_extract(col_of(normalised), r"^([a-z0-9']+)", 1)
+    tok = F.regexp_extract(col_of(normalised), f"^([{LETTERS}']+)", 1)
     return F.when((F.length(tok) >= 2) & ~is_null_like(tok), tok)

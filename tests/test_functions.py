@@ -40,6 +40,18 @@ def test_normalise_label(spark, raw, expected):
     assert one(spark, normalise_label, raw) == expected
 
 
+def test_label_patterns_list_their_letters(spark):
+    every = "".join(map(chr, range(33, 1600)))
+    assert set(one(spark, normalise_label, every)) - set(" plus") <= set("abcdefghijklmnopqrstuvwxyz0123456789&'")
+    assert not set("abcdefghijklmnopqrstuvwxyz0123456789&'") - set(one(spark, normalise_label, every))
+    assert not any("a-z" in str(key(F.col("v"))) for key in (normalise_label, name_key))
+
+
+def test_title_keys_drop_sizes_and_packs_at_word_edges(spark):
+    # Made-up titles.
+    assert [one(spark, class_key, t) for t in ("rice 500 g a4 bag", "tea pack of 6 x2 1kg", "7up 330ml", "12")] == ["rice a4 bag", "tea x2", "7up", "12"]
+
+
 def test_normalise_label_is_idempotent(spark):
     df = spark.createDataFrame([("Home &amp; Kitchen/Tools+",), ("A|B,,C",), ("x & y",)], "v string")
     once = df.select(normalise_label(F.col("v")).alias("v"))
