@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricelens.llm import shared_passages
@@ -49,6 +51,29 @@ def test_removal_matches_brute_force(spark, monkeypatch, block_bytes):
     assert found == brute_force(rows)
 
 
+def test_common_pieces(spark, monkeypatch):
+    monkeypatch.setattr(shared_passages, "COMMON", 5)
+    monkeypatch.setattr(shared_passages, "BLOCK_BYTES", 4_000)
+    rng = random.Random(3)
+    line = "All rights to this made-up line are reserved by nobody."
+    rows = [(i, "".join(rng.choice([line, line[:30], prose(rng, 3), "ab" * 40, prose(rng, 60)]) for _ in range(8))) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted(((r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in remove_shared_passages(table).collect()), key=repr)
+    assert found == brute_force(rows)
+
+
+def test_shared_text_is_sent_in_few_bytes(spark):
+    text = prose(random.Random(5), 100_000)
+    table = spark.createDataFrame([(1, text.encode()), (2, text.encode())], "doc_id long, text binary").coalesce(1)
+    sent = []
+    runs = shared_passages._sorted_runs(SIZE, 4, np.empty(0, np.uint64))
+    blocks = table.mapInArrow(shared_passages._in_blocks, "block long, ids array<long>, sizes array<long>, text binary, common array<long>")
+    for row in blocks.collect():
+        batch = pa.RecordBatch.from_pylist([{**row.asDict(), "met": None}])
+        sent += [value for run in runs([batch]) for record in run.to_pylist() for value in record.values() if isinstance(value, bytes)]
+    assert 0 < sum(map(len, sent)) < 5 * len(text.encode())
+
+
 def test_tables_without_repeats(spark):
     table = spark.createDataFrame([(1, "short"), (2, "short"), (3, "z" * 200)], "doc_id long, text string")
     assert {(r.doc_id, bytes(r.kept)) for r in remove_shared_passages(table).collect()} == {(1, b"short"), (2, b"short"), (3, b"z" * 200)}
