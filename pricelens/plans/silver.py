@@ -78,11 +78,10 @@ def listing_batch_load(inputs: Inputs, as_of: dt.datetime = cal.AS_OF,
                                         inputs.brand_words)
     if marketplaces is None:
         marketplaces = marketplace_names(inputs.feed_policy)
-    # Cheap row-wise steps run before the dedup shuffle and the regex-heavy
-    # taxonomy after it, on the shuffled partitions; each side stays small
-    # enough to compile as one whole-stage function.
-    df = enriched(prepared_listings(inputs, as_of), marketplaces)
-    return finished(latest_per_key(df), inputs, taxonomy, ["feed", "load_id"])
+    # Only raw fields go through the dedup sort and shuffle. All other columns
+    # are worked out for the rows that stay, and only if someone reads them.
+    df = enriched(latest_per_key(prepared_listings(inputs, as_of)), marketplaces)
+    return finished(df, inputs, taxonomy, ["feed", "load_id"])
 
 
 def message_silver(messages: DataFrame, inputs: Inputs, taxonomy: Taxonomy, marketplaces: list[str]) -> DataFrame:
