@@ -33,11 +33,15 @@ FACT_VALUES = [
     "product_discount_percentage", "product_has_discount", "product_availability",
     "product_count", "product_weight", "product_measuring_unit",
 ]
-# What the dimensions and the fact read of the staged table.
-STAR_INPUTS = list(dict.fromkeys([
-    "product_url", "product_seller", "product_is_marketplace_seller", "date_id", "time_id",
-    "timestamp_timezone", *PRODUCT_ATTRIBUTES, *FACT_VALUES,
-]))
+# What each dimension and the fact read of the staged table.
+TABLE_INPUTS = {
+    "dim_product": ["date_id", "time_id", *PRODUCT_ATTRIBUTES],
+    "dim_seller": ["product_seller", "product_is_marketplace_seller"],
+    "dim_date": ["date_id"],
+    "dim_time": ["time_id", "timestamp_timezone"],
+    "fact_product": ["product_url", "product_seller", "date_id", "time_id", "timestamp_timezone", *FACT_VALUES],
+}
+STAR_INPUTS = list(dict.fromkeys(c for columns in TABLE_INPUTS.values() for c in columns))
 TABLES = ["staged_listings", "dim_product", "dim_seller", "dim_date", "dim_time", "fact_product"]
 
 
@@ -130,6 +134,15 @@ def build_star(staged: DataFrame, holidays: DataFrame) -> Star:
                 fact_product(staged, dates, times))
 
 
+def star_table(name: str, staged: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The dimension or fact ``name`` alone; ``staged`` needs no columns but its ``TABLE_INPUTS``."""
+    if name == "dim_date":
+        return dim_date(staged, holidays)
+    if name == "fact_product":
+        return fact_product(staged, dim_date(staged, holidays), dim_time(staged))
+    return {"dim_product": dim_product, "dim_seller": dim_seller, "dim_time": dim_time}[name](staged)
+
+
 SPINE_START, SPINE_DAYS = "2024-01-01", 3650
 
 
